@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,21 +51,55 @@ class HexGrid:
     row_km: float = 1.5942
     prefix: str = "x8"
 
-    def cell(self, lat: Column, lon: Column) -> Column:
-        """Cell id of a point; null when either coordinate is null, NaN or infinite."""
-        u = (lon - F.lit(self.origin_lon)) * F.lit(self.km_per_deg_lon) / F.lit(self.col_km)
-        v = (lat - F.lit(self.origin_lat)) * F.lit(self.km_per_deg_lat) / F.lit(self.row_km)
-        au, av = F.floor(u + F.lit(0.5)), F.floor(v + F.lit(0.5))
-        fu, fv = F.floor(u), F.floor(v)
+    def _grid_u(self, lon: Column) -> Column:
+        return (lon - F.lit(self.origin_lon)) * F.lit(self.km_per_deg_lon) / F.lit(self.col_km)
+
+    def _grid_v(self, lat: Column) -> Column:
+        return (lat - F.lit(self.origin_lat)) * F.lit(self.km_per_deg_lat) / F.lit(self.row_km)
+
+    def _choose(self, u: Column, v: Column, au: Column, av: Column, fu: Column, fv: Column) -> tuple:
         dau, dav = u - au, v - av
         dbu, dbv = u - (fu + F.lit(0.5)), v - (fv + F.lit(0.5))
-        dist_a = dau * dau + F.lit(3.0) * (dav * dav)
-        dist_b = dbu * dbu + F.lit(3.0) * (dbv * dbv)
-        take_a = dist_a <= dist_b
-        a = F.when(take_a, au * 2).otherwise(fu * 2 + 1)
-        b = F.when(take_a, av * 2).otherwise(fv * 2 + 1)
-        cell_id = F.concat(F.lit(self.prefix + ":"), a.cast("string"), F.lit(":"), b.cast("string"))
-        return F.when(is_finite(lat) & is_finite(lon), cell_id)
+        take_a = dau * dau + F.lit(3.0) * (dav * dav) <= dbu * dbu + F.lit(3.0) * (dbv * dbv)
+        return take_a, F.when(take_a, au * 2).otherwise(fu * 2 + 1), F.when(take_a, av * 2).otherwise(fv * 2 + 1)
+
+    def _label(self, a: Column, b: Column) -> Column:
+        return F.concat(F.lit(self.prefix + ":"), a.cast("string"), F.lit(":"), b.cast("string"))
+
+    def cell(self, lat: Column, lon: Column) -> Column:
+        """Cell id of a point; null when either coordinate is null, NaN or infinite.
+
+        A single expression, convenient for small tables; ``with_cell`` is the
+        same rule staged as projections for large ones.
+        """
+        u, v = self._grid_u(lon), self._grid_v(lat)
+        au, av = F.floor(u + F.lit(0.5)), F.floor(v + F.lit(0.5))
+        _, a, b = self._choose(u, v, au, av, F.floor(u), F.floor(v))
+        return F.when(is_finite(lat) & is_finite(lon), self._label(a, b))
+
+    def with_cell(self, df: DataFrame, lat: str, lon: str, out: str) -> DataFrame:
+        """Adds column ``out``, the cell of ``(lat, lon)`` (same rule as ``cell``).
+
+        Grid coordinates and their floors are materialised as projections of
+        their own, so each is computed once per row instead of once per use.
+        """
+        t = {k: f"__{out}_{k}" for k in ("u", "v", "au", "av", "fu", "fv", "a", "b")}
+        c = {k: F.col(n) for k, n in t.items()}
+        staged = df.withColumns({t["u"]: self._grid_u(F.col(lon)), t["v"]: self._grid_v(F.col(lat))})
+        staged = staged.withColumns(
+            {
+                t["au"]: F.floor(c["u"] + F.lit(0.5)),
+                t["av"]: F.floor(c["v"] + F.lit(0.5)),
+                t["fu"]: F.floor(c["u"]),
+                t["fv"]: F.floor(c["v"]),
+            }
+        )
+        _, a, b = self._choose(c["u"], c["v"], c["au"], c["av"], c["fu"], c["fv"])
+        staged = staged.withColumns({t["a"]: a, t["b"]: b})
+        staged = staged.withColumn(
+            out, F.when(is_finite(F.col(lat)) & is_finite(F.col(lon)), self._label(c["a"], c["b"]))
+        )
+        return staged.drop(*t.values())
 
     def _parts(self, cell_id: Column) -> tuple[Column, Column]:
         parts = F.split(cell_id, ":")

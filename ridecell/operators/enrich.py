@@ -53,12 +53,8 @@ def with_calendar(df: DataFrame, ts: str = "start_time") -> DataFrame:
 
 def with_cells(df: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
     """``start_geo_hash`` and ``end_geo_hash``: the hexagon cells of pickup and drop-off."""
-    return df.withColumns(
-        {
-            "start_geo_hash": grid.cell(F.col("Start_Lat"), F.col("Start_Lon")),
-            "end_geo_hash": grid.cell(F.col("End_Lat"), F.col("End_Lon")),
-        }
-    )
+    with_start = grid.with_cell(df, "Start_Lat", "Start_Lon", "start_geo_hash")
+    return grid.with_cell(with_start, "End_Lat", "End_Lon", "end_geo_hash")
 
 
 def with_haversine(df: DataFrame) -> DataFrame:

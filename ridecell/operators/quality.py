@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridecell.functions.times import parse_wallclock
+from ridecell.functions.times import with_parsed_times
 
 COORDINATES = ("Start_Lat", "Start_Lon", "End_Lat", "End_Lon")
 
@@ -42,11 +42,8 @@ def clean_trips_loose(bronze: DataFrame) -> DataFrame:
 
 def with_trip_times(df: DataFrame) -> DataFrame:
     """Adds ``start_time`` and ``end_time`` parsed from the raw meter strings (null if unusable)."""
-    return df.withColumns(
-        {
-            "start_time": parse_wallclock(F.col("Trip_Pickup_DateTime")),
-            "end_time": parse_wallclock(F.col("Trip_Dropoff_DateTime")),
-        }
+    return with_parsed_times(
+        df, {"start_time": "Trip_Pickup_DateTime", "end_time": "Trip_Dropoff_DateTime"}
     )
 
 
