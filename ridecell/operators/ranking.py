@@ -6,7 +6,8 @@ and shifted by the row counts of all earlier partitions.  Rows that are equal
 in the sort key get a tie-breaker drawn from their position in the input, so
 even a group of identical copies holding a third of the table is spread over
 many range partitions.  The per-partition counts form a table with one row per
-partition, a size fixed by the partition count, which is broadcast back.
+partition, a size fixed by the partition count; its running sum gives each
+partition's first row number, which is broadcast back.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,9 +52,13 @@ def global_row_number(
     )
     local = local.withColumn(_POS, F.col(_POS) - F.shiftleft(F.col(_PART).cast(T.LongType()), 33))
     local = local.checkpoint(eager=True)
-    sizes = local.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    # One count per range partition: a table whose size is the partition count.
+    sizes = sorted((r[0], r[1]) for r in local.groupBy(_PART).agg(F.count(F.lit(1))).collect())
+    starts, total = [], 0
+    for part, n in sizes:
+        starts.append((part, total))
+        total += n
+    offsets = spark.createDataFrame(starts, f"{_PART} int, __offset long")
     numbered = local.join(F.broadcast(offsets), _PART)
     return numbered.withColumn(out, F.col("__offset") + F.col(_POS) + 1).drop(_TIE, _PART, _POS, "__offset")
 

@@ -27,7 +27,7 @@ from ridecell.operators.ranking import chronological_split as split_rows
 from ridecell.operators.ranking import split_audit as audit_of
 from ridecell.operators.silver import to_silver
 from ridecell.plans import sqlparts as q
-from ridecell.plans.training import METRIC_KEYS, build_pipeline, evaluate, predict, train
+from ridecell.plans.training import METRIC_KEYS, build_pipeline, evaluate, fit_layout, predict, train
 from ridecell.schemas import FEATURE_COLUMNS
 from ridecell.session import run_folder, shared_root, use_utc
 from ridecell.sources.models import default_run_id, latest_run, load_model, read_run_metadata
@@ -197,7 +197,7 @@ def mape(spark: SparkSession, tables: str) -> DataFrame:
 
 def _linear_fit(spark: SparkSession, tables: str, target: str) -> DataFrame:
     split = _train_rows(spark, tables, target)
-    train_part = split.where(F.col("split") == "train")
+    train_part = fit_layout(split.where(F.col("split") == "train"))
     pipeline, _ = build_pipeline("lr")
     model = pipeline.fit(train_part)
     train_m = metrics_of(model.transform(train_part)).first()

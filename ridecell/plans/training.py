@@ -79,6 +79,18 @@ class TrainingRun:
         return spark.createDataFrame(rows, schema)
 
 
+def fit_layout(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Training rows in a layout fixed by their row numbers.
+
+    Tree ensembles subsample per partition, so the same rows must arrive in
+    the same partitions and order for a refit with the same seed to repeat
+    its predictions; range-partition boundaries, being sampled, do not
+    guarantee that, a hash of the row number plus a sort does.
+    """
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, "row_number").sortWithinPartitions("row_number")
+
+
 def _metrics(scored: DataFrame, target: str, rel_error: float = 0.01) -> dict:
     return metric_set(scored, with_mape=(target == "fare"), rel_error=rel_error)
 
@@ -108,7 +120,7 @@ def train(
     prepared = prepare_rows(silver, target)
     split, bounds = chronological_split(prepared, train_fraction, validation_fraction)
     audit = {r.split: r for r in split_audit(split, min_rows).collect()}
-    train_rows = split.where(F.col("split") == "train")
+    train_rows = fit_layout(split.where(F.col("split") == "train"))
     mean = label_mean(train_rows)
     pipeline, used = build_pipeline(algorithm, **params)
     model = pipeline.fit(train_rows)
