@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from ridecell.functions.numbers import is_finite
 from ridecell.operators.ranking import global_row_number
 
-METRIC_COLUMNS = ["rows", "rmse", "mae", "r2"]
-
 
 class MetricError(ValueError):
     """No row to measure, or a metric that is not finite."""
@@ -28,19 +26,27 @@ def _scored(scored: DataFrame, label: str, prediction: str) -> DataFrame:
     return rows.select(F.col(label).alias("__y"), F.col(prediction).alias("__p"))
 
 
-def regression_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
+def regression_metrics(
+    scored: DataFrame, label: str = "label", prediction: str = "prediction", mape_threshold: float | None = None
+) -> DataFrame:
     """One row: ``rows``, ``rmse``, ``mae``, ``r2`` over rows with a label and a prediction.
 
-    ``r2`` is null when the labels have no spread; a non-finite value shows as null.
+    ``r2`` is null when the labels have no spread; a non-finite value shows as
+    null.  With ``mape_threshold`` the same pass adds ``mape_percent`` (see ``mape``).
     """
     rows = _scored(scored, label, prediction)
     err = F.col("__y") - F.col("__p")
+    extra = []
+    if mape_threshold is not None:
+        pct = F.when(F.col("__y") > mape_threshold, F.abs(err) / F.col("__y"))
+        extra = [(F.avg(pct) * 100).alias("mape_percent")]
     agg = rows.agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(err * err).alias("mse"),
         F.avg(F.abs(err)).alias("mae"),
         F.sum(err * err).alias("sse"),
         (F.var_pop("__y") * F.count(F.lit(1))).alias("sst"),
+        *extra,
     )
     r2 = F.when(F.col("sst") > 0, F.lit(1.0) - F.col("sse") / F.col("sst"))
     return agg.select(
@@ -48,6 +54,7 @@ def regression_metrics(scored: DataFrame, label: str = "label", prediction: str
         F.when(is_finite(F.sqrt("mse")), F.sqrt("mse")).alias("rmse"),
         F.when(is_finite(F.col("mae")), F.col("mae")).alias("mae"),
         F.when(is_finite(r2), r2).alias("r2"),
+        *(["mape_percent"] if extra else []),
     )
 
 
@@ -100,7 +107,7 @@ def metric_set(
     rel_error: float = 0.01,
 ) -> dict:
     """All metrics of one scored set as a dict; fails on no rows or a non-finite metric."""
-    base = regression_metrics(scored, label, prediction).first().asDict()
+    base = regression_metrics(scored, label, prediction, mape_threshold=1.0 if with_mape else None).first().asDict()
     if not base["rows"]:
         raise MetricError("no rows with both a label and a prediction")
     for k in ("rmse", "mae", "r2"):
@@ -108,5 +115,5 @@ def metric_set(
             raise MetricError(f"{k} is not finite")
     med = median_absolute_error(scored, label, prediction, rel_error).first()
     base["median_absolute_error"] = med.median_absolute_error
-    base["mape_percent"] = mape(scored, label, prediction).first().mape_percent if with_mape else None
+    base.setdefault("mape_percent", None)
     return base

@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridecell.session import ensure_checkpoint_dir
+from pyspark import StorageLevel
+
+from ridecell.session import run_folder
 
 SPLITS = ("train", "validation", "test")
 _TIE, _PART, _POS = "__tie", "__part", "__pos"
@@ -37,21 +39,27 @@ def global_row_number(
 
     ``order`` holds sort expressions (with their null ordering).  Rows equal in
     ``order`` are numbered in an arbitrary but fixed way.  The numbered rows are
-    checkpointed to the session's checkpoint folder, which makes the numbering
-    stable across later actions and cuts the lineage.
+    written as a Parquet table below the session's shared root, which makes
+    the numbering fixed for every later action and cuts the lineage.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn(_TIE, F.monotonically_increasing_id())
-    sort = [*order, F.col(_TIE).asc()]
-    ranged = keyed.repartitionByRange(n_parts, *sort).sortWithinPartitions(*sort)
-    # Directly above the sort, the id counter follows the sorted order.
-    local = ranged.withColumn(_POS, F.monotonically_increasing_id()).withColumn(
-        _PART, F.spark_partition_id()
-    )
-    local = local.withColumn(_POS, F.col(_POS) - F.shiftleft(F.col(_PART).cast(T.LongType()), 33))
-    local = local.checkpoint(eager=True)
+    # The input is read twice (range-boundary sampling, then the shuffle); keep
+    # it for the second pass.  Ids before any shuffle are fixed by the input split.
+    keyed = df.withColumn(_TIE, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sort = [*order, F.col(_TIE).asc()]
+        ranged = keyed.repartitionByRange(n_parts, *sort).sortWithinPartitions(*sort)
+        # Directly above the sort, the id counter follows the sorted order.
+        local = ranged.withColumn(_POS, F.monotonically_increasing_id()).withColumn(
+            _PART, F.spark_partition_id()
+        )
+        local = local.withColumn(_POS, F.col(_POS) - F.shiftleft(F.col(_PART).cast(T.LongType()), 33))
+        path = run_folder(spark, "ranked")
+        local.write.parquet(path)
+    finally:
+        keyed.unpersist()
+    local = spark.read.parquet(path)
     # One count per range partition: a table whose size is the partition count.
     sizes = sorted((r[0], r[1]) for r in local.groupBy(_PART).agg(F.count(F.lit(1))).collect())
     starts, total = [], 0
@@ -98,8 +106,8 @@ def chronological_split(
 ) -> tuple[DataFrame, SplitBounds]:
     """Rows with ``row_number`` and ``split``, cut by row count in pickup-time order.
 
-    Fails on fewer than 3 rows.  The result is checkpointed, so the several
-    actions of a training run read it back instead of recomputing the ranking.
+    Fails on fewer than 3 rows.  The numbered rows are a written table, so the
+    several actions of a training run read them back instead of ranking again.
     """
     numbered = global_row_number(df, chronological_order(), partitions=partitions)
     n = numbered.count()

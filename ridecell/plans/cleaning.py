@@ -16,7 +16,7 @@ from ridecell.sources.tables import read_trip_records
 
 def _raw(spark: SparkSession, tables: str) -> DataFrame:
     use_utc(spark)
-    return read_trip_records(spark, tables)
+    return read_trip_records(spark, tables, balance=True)
 
 
 def clean_trips(spark: SparkSession, tables: str) -> DataFrame:

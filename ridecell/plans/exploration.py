@@ -45,7 +45,7 @@ HOTSPOT_COLUMNS = [
 
 def _raw(spark: SparkSession, tables: str) -> DataFrame:
     use_utc(spark)
-    return read_trip_records(spark, tables)
+    return read_trip_records(spark, tables, balance=True)
 
 
 def sample_trips(spark: SparkSession, tables: str) -> DataFrame:

@@ -38,7 +38,7 @@ TARGET_ORDER = ("fare", "duration")
 
 def _silver(spark: SparkSession, tables: str) -> DataFrame:
     use_utc(spark)
-    return to_silver(read_trip_records(spark, tables))
+    return to_silver(read_trip_records(spark, tables, balance=True))
 
 
 def _pending(spark: SparkSession, tables: str) -> DataFrame:

@@ -86,7 +86,7 @@ def silver_month_slice(spark: SparkSession, tables: str, year: int = 2009, month
 def silver_partition_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Silver rows per (pickup_year, pickup_month), from Silver rows of all raw trips."""
     use_utc(spark)
-    silver = to_silver(read_trip_records(spark, tables))
+    silver = to_silver(read_trip_records(spark, tables, balance=True))
     return silver.groupBy("pickup_year", "pickup_month").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -15,7 +15,7 @@ from ridecell.sources.tables import SUMMARY_STATE, read_trip_records, table_path
 
 def _silver(spark: SparkSession, tables: str, carry: tuple[str, ...] = ()) -> DataFrame:
     use_utc(spark)
-    return to_silver(read_trip_records(spark, tables), carry=carry)
+    return to_silver(read_trip_records(spark, tables, balance=True), carry=carry)
 
 
 def cell_hour_fares(spark: SparkSession, tables: str) -> DataFrame:

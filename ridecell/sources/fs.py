@@ -50,9 +50,27 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """Whole content of a small text file, read by Spark."""
-    lines = spark.read.text(path, wholetext=True).collect()
-    return lines[0][0] if lines else ""
+    """Whole content of a small text file, read on the driver.
+
+    ``path`` may also be a folder written by Spark holding one text part file.
+    """
+    fs, p = _fs_and_path(spark, path)
+    if fs.getFileStatus(p).isDirectory():
+        parts = sorted(s.getPath() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-"))
+        if not parts:
+            return ""
+        p = parts[0]
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file (and its parent folders)."""
+    fs, p = _fs_and_path(spark, path)
+    fs.create(p, True).close()
 
 
 def delete_tree(spark: SparkSession, path: str) -> None:

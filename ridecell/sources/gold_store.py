@@ -3,6 +3,7 @@
 Layout under the store root::
 
     snapshots/<version>-<token>/   Gold as written by one publish (Parquet)
+    _applied/<batch id>/<v>-<token> marker: the batch is in snapshot <v>-<token>
     _commits/<version>.json        commit record: snapshot folder, batch ids
 
 A publish writes a brand-new snapshot folder and only then creates the commit
@@ -23,6 +24,7 @@ import re
 import uuid
 from collections.abc import Iterable
 from datetime import datetime, timezone
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -92,8 +94,15 @@ class GoldStore:
         path = self.snapshot_path()
         return read_state(self.spark, path if path is not None else self.initial_state)
 
+    @property
+    def applied_dir(self) -> str:
+        return f"{self.root}/_applied"
+
+    def _marker_dir(self, batch_id: str) -> str:
+        return f"{self.applied_dir}/{quote(batch_id, safe='')}"
+
     def applied_batches(self) -> DataFrame:
-        """One row per batch id applied by any committed version."""
+        """One row per batch id applied by any committed version (from the commit records)."""
         schema = "batch string"
         if not self.versions():
             return self.spark.createDataFrame([], schema)
@@ -101,12 +110,31 @@ class GoldStore:
         return records.select(F.explode("batches").alias("batch"))
 
     def is_applied(self, batch_id: str) -> bool:
-        return not self.applied_batches().where(F.col("batch") == batch_id).isEmpty()
+        """Whether a committed version applied ``batch_id``.
+
+        Each publish leaves a marker ``_applied/<id>/<version>-<token>`` before
+        its commit record; a marker counts only when the committed record of
+        that version names the same snapshot token (a crash before the commit
+        leaves a marker that never matches).  This is one small listing,
+        whatever the number of past batches.
+        """
+        latest = self.latest_version()
+        if latest is None:
+            return False
+        for name in fs.list_names(self.spark, self._marker_dir(batch_id)):
+            version, _, token = name.partition("-")
+            if not version.isdigit() or int(version) > latest:
+                continue
+            record = json.loads(fs.read_text(self.spark, self._commit_path(int(version))))
+            if record["snapshot"].endswith(f"-{token}"):
+                return True
+        return False
 
     def publish(self, gold: DataFrame, batch_ids: Iterable[str]) -> int:
         """Write ``gold`` as a new snapshot and commit it as the next version."""
         version = (self.latest_version() or 0) + 1
-        snapshot = f"snapshots/{version:09d}-{uuid.uuid4().hex[:12]}"
+        token = uuid.uuid4().hex[:12]
+        snapshot = f"snapshots/{version:09d}-{token}"
         gold.select(*GOLD_COLUMNS).write.mode("errorifexists").parquet(f"{self.root}/{snapshot}")
         record = {
             "version": version,
@@ -114,5 +142,7 @@ class GoldStore:
             "batches": sorted(set(batch_ids)),
             "committed_at": datetime.now(timezone.utc).isoformat(),
         }
+        for batch_id in record["batches"]:
+            fs.touch(self.spark, f"{self._marker_dir(batch_id)}/{version:09d}-{token}")
         fs.write_text_atomically(self.spark, self._commit_path(version), json.dumps(record, sort_keys=True))
         return version

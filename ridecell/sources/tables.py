@@ -20,6 +20,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_trip_records(spark: SparkSession, folder: str) -> DataFrame:
-    """All raw trip rows (Bronze), in the 20-column raw layout."""
-    return read_table(spark, folder, TRIP_RECORDS).select(*BRONZE_COLUMNS)
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least the session's default parallelism.
+
+    A scan yields one task per file split, and a Parquet row group cannot be
+    split, so a dataset of a few large row groups would run its per-row work
+    (parsing, hashing, trigonometry) on a few cores.  Only then are the rows
+    spread round-robin; inputs of many files are returned unchanged, without
+    a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_trip_records(spark: SparkSession, folder: str, balance: bool = False) -> DataFrame:
+    """All raw trip rows (Bronze), in the 20-column raw layout.
+
+    ``balance`` spreads an input of too few splits over the cores (``spread``)
+    for jobs with heavy per-row work.
+    """
+    df = read_table(spark, folder, TRIP_RECORDS).select(*BRONZE_COLUMNS)
+    return spread(df) if balance else df

@@ -141,6 +141,20 @@ def test_crash_before_commit_leaves_old_gold(spark, tables_small, tmp_path, land
     assert process_batch(spark, bronze.where(F.col("batch_file") == second), paths, second) == 2
 
 
+def test_a_crashed_batch_is_not_taken_as_applied_by_the_next_commit(spark, tables_small, tmp_path, landing, monkeypatch):
+    log, bronze = landing
+    first, second = landing_order(log)[:2]
+    paths = StorePaths.under(str(tmp_path / "crash2"))
+    monkeypatch.setattr(fs, "write_text_atomically", lambda *a, **k: (_ for _ in ()).throw(OSError("crash")))
+    with pytest.raises(OSError):
+        process_batch(spark, bronze.where(F.col("batch_file") == first), paths, first)
+    monkeypatch.undo()
+    process_batch(spark, bronze.where(F.col("batch_file") == second), paths, second)
+    store = paths.gold_store(spark)
+    assert store.is_applied(second) and not store.is_applied(first)
+    assert process_batch(spark, bronze.where(F.col("batch_file") == first), paths, first) == 2
+
+
 def test_missing_or_empty_state_is_empty(spark, tmp_path):
     store = GoldStore(spark, str(tmp_path / "nothing"), str(tmp_path / "absent"))
     assert store.read_state().count() == 0
