@@ -198,7 +198,7 @@ def mape(spark: SparkSession, tables: str) -> DataFrame:
 def _linear_fit(spark: SparkSession, tables: str, target: str) -> DataFrame:
     split = _train_rows(spark, tables, target)
     train_part = fit_layout(split.where(F.col("split") == "train"))
-    pipeline, _ = build_pipeline("lr")
+    pipeline, _ = build_pipeline("lr", spark)
     model = pipeline.fit(train_part)
     train_m = metrics_of(model.transform(train_part)).first()
     test_m = metrics_of(model.transform(split.where(F.col("split") == "test"))).first()

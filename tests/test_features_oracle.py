@@ -36,3 +36,13 @@ def test_exact(spark, tables_mid, job, sql):
 @pytest.mark.parametrize("job,sql", CLOSE, ids=[c[0].__name__ for c in CLOSE])
 def test_close(spark, tables_mid, job, sql):
     assert_same(job(spark, tables_mid), tables_mid, sql, digits=9)
+
+
+@pytest.mark.parametrize("job,sql", EXACT, ids=[c[0].__name__ for c in EXACT])
+def test_exact_on_odd_rows(spark, tables_odd, job, sql):
+    assert_same(job(spark, tables_odd), tables_odd, sql)
+
+
+@pytest.mark.parametrize("job,sql", CLOSE, ids=[c[0].__name__ for c in CLOSE])
+def test_close_on_odd_rows(spark, tables_odd, job, sql):
+    assert_same(job(spark, tables_odd), tables_odd, sql, digits=9)
