@@ -19,16 +19,27 @@ def _positive_trip() -> Column:
     return (F.col("Passenger_Count") > 0) & (F.col("Trip_Distance") > 0)
 
 
+def _clean_conjunction() -> Column:
+    # A plain conjunction of simple comparisons, so the scan can take each part.
+    cond = _positive_trip()
+    for c in COORDINATES:
+        cond = cond & _present_and_nonzero(c)
+    return cond
+
+
+def clean_condition() -> Column:
+    """The batch job's row test (see ``clean_trips``) as a flag: false, never null, when a row fails."""
+    return F.coalesce(_clean_conjunction(), F.lit(False))
+
+
 def clean_trips(bronze: DataFrame) -> DataFrame:
     """Rows with all four coordinates present and non-zero, passengers and distance positive.
 
     Fares, times and the other columns are not tested here.  Null fails every
     test; NaN passes (it is unequal to 0 and compares above every number).
+    Each comparison is pushed into the Parquet scan.
     """
-    cond = _positive_trip()
-    for c in COORDINATES:
-        cond = cond & _present_and_nonzero(c)
-    return bronze.where(cond)
+    return bronze.where(_clean_conjunction())
 
 
 def clean_trips_loose(bronze: DataFrame) -> DataFrame:

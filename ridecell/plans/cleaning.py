@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecell.functions.geo import DEFAULT_GRID
 from ridecell.functions.times import parse_wallclock
 from ridecell.operators import enrich, quality
 from ridecell.operators.silver import to_silver
@@ -114,3 +115,44 @@ def silver_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 SILVER_ROWS_SQL = f"WITH {q.SILVER_CTE} SELECT {q.SILVER_SELECT} FROM silver"
+
+
+
+def batch_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Per batch file, how its raw rows fare through the batch job's cleaning.
+
+    ``rows`` raw rows; ``exact_repeats`` rows beyond the first of each record
+    id; ``clean_rows`` rows passing the quality filter; ``silver_rows`` those
+    that also have two usable times; ``silver_rows_without_cell`` Silver rows
+    whose pickup point has no cell and so stay out of Gold.  One aggregation
+    over the raw rows, grouped by file (map-side partial counts first).
+    """
+    rows = quality.with_trip_times(_raw(spark, tables))
+    clean = quality.clean_condition()
+    silver = clean & F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
+    no_cell = silver & DEFAULT_GRID.cell(F.col("Start_Lat"), F.col("Start_Lon")).isNull()
+
+    def count_if(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    return rows.groupBy("batch_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        (F.count(F.lit(1)) - F.countDistinct("record_id")).alias("exact_repeats"),
+        count_if(clean).alias("clean_rows"),
+        count_if(silver).alias("silver_rows"),
+        count_if(no_cell).alias("silver_rows_without_cell"),
+    )
+
+
+BATCH_QUALITY_SQL = f"""
+WITH p AS (
+  SELECT *, {q.parse_time('Trip_Pickup_DateTime')} AS start_time, {q.parse_time('Trip_Dropoff_DateTime')} AS end_time,
+         ({q.CLEAN_WHERE}) AS clean
+  FROM trip_records),
+f AS (SELECT *, coalesce(clean, false) AND start_time IS NOT NULL AND end_time IS NOT NULL AS silver FROM p)
+SELECT batch_file, count(*) AS rows, count(*) - count(DISTINCT record_id) AS exact_repeats,
+       CAST(sum(CASE WHEN clean THEN 1 ELSE 0 END) AS BIGINT) AS clean_rows,
+       CAST(sum(CASE WHEN silver THEN 1 ELSE 0 END) AS BIGINT) AS silver_rows,
+       CAST(sum(CASE WHEN silver AND {q.cell('Start_Lat', 'Start_Lon')} IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+         AS silver_rows_without_cell
+FROM f GROUP BY batch_file"""

@@ -1,6 +1,6 @@
-"""Building blocks of the reference SQL that states what the jobs return.
+"""Building blocks of the expected-result SQL that states what the jobs return.
 
-The reference SQL is DuckDB SQL over the input tables registered as views
+The expected-result SQL is DuckDB SQL over the input tables registered as views
 under their own names.  It is used by the tests as an independent statement of
 each result, written without any of the library's code.
 """

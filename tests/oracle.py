@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with the reference SQL run by DuckDB over the same tables."""
+"""Comparison of a Spark result with the expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Cleaning, enrichment and summary jobs against their reference SQL."""
+"""Cleaning, enrichment and summary jobs against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ CASES = [
     (cleaning.with_haversine, cleaning.TRIP_MILES_SQL, None),
     (cleaning.with_trip_id, cleaning.TRIP_IDS_SQL, None),
     (cleaning.silver_rows, cleaning.SILVER_ROWS_SQL, None),
+    (cleaning.batch_quality, cleaning.BATCH_QUALITY_SQL, None),
     (summary.cell_hour_fares, summary.CELL_HOUR_FARES_SQL, None),
     (summary.busiest_pickup_hour, summary.BUSIEST_PICKUP_HOUR_SQL, None),
     (summary.batch_cell_hour_totals, summary.BATCH_CELL_HOUR_TOTALS_SQL, None),
@@ -26,10 +27,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,digits", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables_mid, job, sql, digits):
+def test_matches_expected_sql(spark, tables_mid, job, sql, digits):
     assert_same(job(spark, tables_mid), tables_mid, sql, digits)
 
 
 @pytest.mark.parametrize("job,sql,digits", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, tables_odd, job, sql, digits):
+def test_matches_expected_sql_on_odd_rows(spark, tables_odd, job, sql, digits):
     assert_same(job(spark, tables_odd), tables_odd, sql, digits)

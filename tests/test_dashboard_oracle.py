@@ -1,4 +1,4 @@
-"""Dashboard jobs against their reference SQL."""
+"""Dashboard jobs against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -20,12 +20,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables_mid, job, sql):
+def test_matches_expected_sql(spark, tables_mid, job, sql):
     assert_same(job(spark, tables_mid), tables_mid, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, tables_odd, job, sql):
+def test_matches_expected_sql_on_odd_rows(spark, tables_odd, job, sql):
     assert_same(job(spark, tables_odd), tables_odd, sql)
 
 

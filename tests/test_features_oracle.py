@@ -1,4 +1,4 @@
-"""Model preparation, split and metric jobs against their reference SQL."""
+"""Model preparation, split and metric jobs against their expected-result SQL."""
 
 from __future__ import annotations
 

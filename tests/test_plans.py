@@ -10,16 +10,21 @@ from ridecell.sources.tables import read_trip_records, table_path
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    spark = df.sparkSession
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        return df._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
 
 
 def test_silver_has_no_python_and_prunes_columns(spark, tables_mid):
     plan = _plan(to_silver(read_trip_records(spark, tables_mid)))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
-    assert "PushedFilters: [IsNotNull(" in scan and "GreaterThan(Passenger_Count,0)" in scan
-    read_columns = scan.split("FileScan parquet [")[1].split("]")[0]
-    assert "Fare_Amt" in read_columns and "vendor_name" not in read_columns and "Tip_Amt" not in read_columns
+    assert "PushedFilters: [IsNotNull(" in plan and "GreaterThan(Passenger_Count,0)" in plan
+    read_schema = plan.split("ReadSchema: struct<")[1].split(">")[0]
+    assert "Fare_Amt" in read_schema and "vendor_name" not in read_schema and "Tip_Amt" not in read_schema
 
 
 def test_batch_read_pushes_the_file_filter(spark, tables_mid):
@@ -29,12 +34,12 @@ def test_batch_read_pushes_the_file_filter(spark, tables_mid):
 
 def test_gold_aggregates_partially_before_the_shuffle(spark, tables_mid):
     units = gold.batch_units(to_silver(read_trip_records(spark, tables_mid)))
-    plan = units._jdf.queryExecution().sparkPlan().toString()
+    plan = _plan(units)
     assert "partial_count" in plan and "partial_sum" in plan
 
 
 def test_month_slice_prunes_partitions(spark, tables_small):
     df = storage.silver_month_slice(spark, tables_small)
     plan = _plan(df)
-    scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
-    assert "PartitionFilters: [isnotnull(pickup_year" in scan and "= 2009)" in scan
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "pickup_year" in filters and "= 2009)" in filters and "pickup_month" in filters
