@@ -43,7 +43,8 @@ def global_row_number(
     the numbering fixed for every later action and cuts the lineage.
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # One range per core: each holds about n / cores rows, at any scale.
+    n_parts = partitions or spark.sparkContext.defaultParallelism
     # The input is read twice (range-boundary sampling, then the shuffle); keep
     # it for the second pass.  Ids before any shuffle are fixed by the input split.
     keyed = df.withColumn(_TIE, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)

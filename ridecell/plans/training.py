@@ -115,9 +115,10 @@ def fit_layout(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     Tree ensembles subsample per partition, so the same rows must arrive in
     the same partitions and order for a refit with the same seed to repeat
     its predictions; range-partition boundaries, being sampled, do not
-    guarantee that, a hash of the row number plus a sort does.
+    guarantee that, a hash of the row number plus a sort does.  One partition
+    per core keeps every iteration's tasks few and evenly sized.
     """
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(n, "row_number").sortWithinPartitions("row_number")
 
 
