@@ -1,9 +1,10 @@
 """Model input checks and the 17 pre-trip features.
 
 Preparation is ``validate_trip_table`` -> ``filter_model_rows`` ->
-``filter_label`` -> ``with_time_features`` -> ``with_landmark_distances`` ->
-``drop_invalid_features``.  All steps are narrow column expressions over the
-Silver rows, so preparation stays one scan-filter-project stage.
+``filter_label`` -> the finiteness test of ``drop_invalid_features`` (applied
+to the features' inputs) -> ``with_time_features`` ->
+``with_landmark_distances``.  All steps are narrow column expressions over
+the Silver rows, so preparation stays one scan-filter-project stage.
 """
 
 from __future__ import annotations
@@ -145,19 +146,30 @@ def drop_invalid_features(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFra
     return df.where(cond)
 
 
+# Inputs of the derived features.  A time feature is finite whenever the pickup
+# time is present, and a landmark distance whenever its two coordinates are
+# finite, so the 17 features are all finite exactly when these are.
+FEATURE_INPUTS = ["Start_Lat", "Start_Lon", "End_Lat", "End_Lon", "haversine_miles", "Passenger_Count"]
+
+
 def prepare_rows(df: DataFrame, target: str | None) -> DataFrame:
     """The prepared rows of a model input: ``trip_id``, ``start_time``, 17 features, then ``label``.
 
     With ``target=None`` no label is required or produced, and ``pickup_year``
-    is kept instead (rows to score).
+    is kept instead (rows to score).  Rows whose features would be null, NaN or
+    infinite are dropped by testing the features' inputs before deriving them:
+    a filter on the derived columns would be pushed below their projection and
+    evaluate the trigonometry twice.
     """
     label = label_column(target) if target else None
     rows = validate_trip_table(df, label)
     rows = filter_model_rows(rows)
     if target:
         rows = filter_label(rows, target)
-    rows = with_landmark_distances(with_time_features(rows))
-    rows = drop_invalid_features(rows, ("label",) if target else ())
+    cond = F.col("start_time").isNotNull()
+    for c in FEATURE_INPUTS + (["label"] if target else []):
+        cond = cond & is_finite(F.col(c))
+    rows = with_landmark_distances(with_time_features(rows.where(cond)))
     tail = ["label"] if target else ["pickup_year"]
     return rows.select("trip_id", "start_time", *FEATURE_COLUMNS, *tail)
 
