@@ -72,6 +72,36 @@ def process_batch(
         silver.unpersist()
 
 
+def process_file_group(
+    spark: SparkSession,
+    bronze: DataFrame,
+    paths: StorePaths,
+    names: list[str],
+    grid: HexGrid = DEFAULT_GRID,
+) -> int | None:
+    """Apply several landed batch files in one Gold commit; returns the version, or None.
+
+    Files already applied are left out, so a replayed group adds only what is
+    new.  Each file's Silver rows are written under its own name as batch id
+    (dynamic partition overwrite), and the commit records every name, so later
+    replays of single files are recognised too.  Meant for backfills of many
+    small files, where one commit per file would be the bottleneck.
+    """
+    use_utc(spark)
+    store = paths.gold_store(spark)
+    todo = [n for n in names if not store.is_applied(n)]
+    if not todo:
+        return None
+    rows = bronze.where(F.col("batch_file").isin(todo))
+    silver = to_silver(rows, grid, carry=("batch_file",)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append_silver(silver, paths.silver, F.col("batch_file"))
+        state = gold.merge_units(gold.state_units(store.read_state()), gold.batch_units(silver))
+        return store.publish(gold.gold_from_units(state), todo)
+    finally:
+        silver.unpersist()
+
+
 def pending_batches(spark: SparkSession, landing_log: DataFrame, paths: StorePaths) -> list[str]:
     """Landed batch files not yet applied, in order of first landing."""
     applied = {r.batch for r in paths.gold_store(spark).applied_batches().collect()}
@@ -85,15 +115,21 @@ def apply_landed_batches(
     paths: StorePaths,
     grid: HexGrid = DEFAULT_GRID,
     batches: Iterable[str] | None = None,
+    group_size: int = 1,
 ) -> DataFrame:
     """Apply every landed, not yet applied batch file once, in landing order; return final Gold.
 
     ``bronze`` holds the raw rows with their ``batch_file``; each batch reads
     only its own rows through a pushed-down filter.  Gold is committed after
-    each batch, so a stop at any point resumes with the next unapplied batch.
-    Re-landed names and empty files change nothing.
+    each batch (or after each group of ``group_size`` files), so a stop at
+    any point resumes with the next unapplied batch.  Re-landed names and
+    empty files change nothing.
     """
     todo = list(batches) if batches is not None else pending_batches(spark, landing_log, paths)
+    if group_size > 1:
+        for i in range(0, len(todo), group_size):
+            process_file_group(spark, bronze, paths, list(dict.fromkeys(todo[i : i + group_size])), grid)
+        return paths.gold_store(spark).read_gold()
     for name in todo:
         process_batch(spark, bronze.where(F.col("batch_file") == F.lit(name)), paths, name, grid)
     return paths.gold_store(spark).read_gold()

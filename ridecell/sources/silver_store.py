@@ -11,18 +11,23 @@ directory names, so a filter on them prunes whole folders.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecell.schemas import BATCH_ID, SILVER_COLUMNS, SILVER_PARTITIONS, SILVER_STORED_SCHEMA
 from ridecell.sources import fs
 
 
-def append_silver(silver: DataFrame, root: str, batch_id: str) -> None:
-    """Add one batch's Silver rows under ``batch_id``; re-running replaces them."""
+def append_silver(silver: DataFrame, root: str, batch_id: str | Column) -> None:
+    """Add one batch's Silver rows under ``batch_id``; re-running replaces them.
+
+    ``batch_id`` may also be a column, giving each row the id of its own batch
+    (several files written in one job).
+    """
+    batch_col = batch_id if isinstance(batch_id, Column) else F.lit(batch_id)
     (
-        silver.select(*SILVER_COLUMNS)
-        .withColumn(BATCH_ID, F.lit(batch_id))
+        silver.withColumn(BATCH_ID, batch_col)
+        .select(*SILVER_COLUMNS, BATCH_ID)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")

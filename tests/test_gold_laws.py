@@ -96,6 +96,17 @@ def test_grouping_of_batches_does_not_matter(spark, tables_small, tmp_path, land
     assert _gold_rows(paths.gold_store(spark)) == rows_of_spark(cell_hour_fares(spark, tables_small))
 
 
+def test_grouped_commits_equal_one_shot_and_skip_applied_files(spark, tables_small, tmp_path, landing):
+    log, bronze = landing
+    order = landing_order(log)
+    paths = StorePaths.under(str(tmp_path / "groups"))
+    apply_landed_batches(spark, log, bronze, paths, batches=order[:1])
+    gold_rows = apply_landed_batches(spark, log, bronze, paths, batches=order + order[:2], group_size=2)
+    assert rows_of_spark(gold_rows) == rows_of_spark(cell_hour_fares(spark, tables_small))
+    assert spark.read.parquet(paths.silver).count() == to_silver(bronze).count()
+    assert all(paths.gold_store(spark).is_applied(n) for n in order)
+
+
 def test_replay_changes_nothing(spark, tables_small, tmp_path, landing):
     log, bronze = landing
     name = landing_order(log)[0]
