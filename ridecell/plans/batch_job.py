@@ -23,7 +23,7 @@ from ridecell.functions.geo import DEFAULT_GRID, HexGrid
 from ridecell.operators import gold
 from ridecell.operators.silver import to_silver
 from ridecell.session import shared_root, use_utc
-from ridecell.sources.bronze import landing_order
+from ridecell.sources.bronze import landed_batches
 from ridecell.sources.gold_store import GoldStore
 from ridecell.sources.silver_store import append_silver
 
@@ -103,9 +103,15 @@ def process_file_group(
 
 
 def pending_batches(spark: SparkSession, landing_log: DataFrame, paths: StorePaths) -> list[str]:
-    """Landed batch files not yet applied, in order of first landing."""
-    applied = {r.batch for r in paths.gold_store(spark).applied_batches().collect()}
-    return [b for b in landing_order(landing_log) if b not in applied]
+    """Landed batch files not yet applied, in order of first landing.
+
+    The applied ids are subtracted with an anti join in Spark, so only the
+    names still to do reach the driver, however many batches were applied.
+    """
+    applied = paths.gold_store(spark).applied_batches()
+    todo = landed_batches(landing_log).join(applied, F.col("batch_file") == F.col("batch"), "left_anti")
+    ordered = todo.orderBy("landed_at", "landing_id", "batch_file").select("batch_file")
+    return [r.batch_file for r in ordered.collect()]
 
 
 def apply_landed_batches(

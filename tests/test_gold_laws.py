@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ridecell.operators import gold
 from ridecell.operators.exploratory import hotspot_summary, with_running_mean_of_means
 from ridecell.operators.silver import to_silver
-from ridecell.plans.batch_job import StorePaths, apply_landed_batches, process_batch
+from ridecell.plans.batch_job import StorePaths, apply_landed_batches, pending_batches, process_batch
 from ridecell.plans.summary import cell_hour_fares, normalised_gold_state
 from ridecell.schemas import GOLD_COLUMNS
 from ridecell.sources import fs
@@ -180,3 +180,14 @@ def test_empty_batch_commits_unchanged_state(spark, tables_small, tmp_path, land
     paths = StorePaths.under(str(tmp_path / "empty-batch"), table_path(tables_small, "summary_state"))
     process_batch(spark, bronze.where(F.lit(False)), paths, "empty")
     assert _gold_rows(paths.gold_store(spark)) == rows_of_spark(normalised_gold_state(spark, tables_small))
+
+
+def test_a_stopped_run_resumes_with_the_next_unapplied_batch(spark, tables_small, tmp_path, landing):
+    log, bronze = landing
+    order = landing_order(log)
+    paths = StorePaths.under(str(tmp_path / "resume"))
+    apply_landed_batches(spark, log, bronze, paths, batches=order[:2])
+    assert pending_batches(spark, log, paths) == order[2:]
+    apply_landed_batches(spark, log, bronze, paths)
+    assert pending_batches(spark, log, paths) == []
+    assert _gold_rows(paths.gold_store(spark)) == rows_of_spark(cell_hour_fares(spark, tables_small))
