@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,8 +124,18 @@ def assemble_features(spark: SparkSession, tables: str) -> DataFrame:
     return feat.assemble_features(prepare_fare_rows(spark, tables))
 
 
-def _prepared(spark: SparkSession, tables: str, target: str) -> DataFrame:
-    return feat.prepare_rows(_silver(spark, tables), target)
+def _prepared(spark: SparkSession, tables: str, target: str, silver: DataFrame | None = None) -> DataFrame:
+    return feat.prepare_rows(silver if silver is not None else _silver(spark, tables), target)
+
+
+@contextmanager
+def _shared_silver(spark: SparkSession, tables: str):
+    """Silver kept for the duration of a job that prepares rows for both targets."""
+    silver = _silver(spark, tables).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield silver
+    finally:
+        silver.unpersist()
 
 
 def chronological_split(spark: SparkSession, tables: str) -> DataFrame:
@@ -138,29 +150,31 @@ def split_audit(spark: SparkSession, tables: str) -> DataFrame:
     return audit_of(split)
 
 
-def _train_rows(spark: SparkSession, tables: str, target: str) -> DataFrame:
-    split, _ = split_rows(_prepared(spark, tables, target))
+def _train_rows(spark: SparkSession, tables: str, target: str, silver: DataFrame | None = None) -> DataFrame:
+    split, _ = split_rows(_prepared(spark, tables, target, silver))
     return split
 
 
 def train_label_mean(spark: SparkSession, tables: str) -> DataFrame:
     """Mean training label per target: the constant baseline prediction."""
     rows = []
-    for target in TARGET_ORDER:
-        train_part = _train_rows(spark, tables, target).where(F.col("split") == "train")
-        rows.append((target, train_part.count(), label_mean(train_part)))
+    with _shared_silver(spark, tables) as silver:
+        for target in TARGET_ORDER:
+            train_part = _train_rows(spark, tables, target, silver).where(F.col("split") == "train")
+            rows.append((target, train_part.count(), label_mean(train_part)))
     return spark.createDataFrame(rows, "target string, train_rows bigint, train_mean double")
 
 
 def baseline_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Test-split metrics of predicting the training mean, per target (exact median)."""
     rows = []
-    for target in TARGET_ORDER:
-        split = _train_rows(spark, tables, target)
-        mean = label_mean(split.where(F.col("split") == "train"))
-        test = split.where(F.col("split") == "test").withColumn("prediction", F.lit(mean))
-        m = metric_set(test, with_mape=(target == "fare"), rel_error=0.0)
-        rows.append((target, *[m[k] for k in METRIC_KEYS]))
+    with _shared_silver(spark, tables) as silver:
+        for target in TARGET_ORDER:
+            split = _train_rows(spark, tables, target, silver)
+            mean = label_mean(split.where(F.col("split") == "train"))
+            test = split.where(F.col("split") == "test").withColumn("prediction", F.lit(mean))
+            m = metric_set(test, with_mape=(target == "fare"), rel_error=0.0)
+            rows.append((target, *[m[k] for k in METRIC_KEYS]))
     schema = "target string, rows bigint, rmse double, mae double, r2 double, median_absolute_error double, mape_percent double"
     return spark.createDataFrame(rows, schema)
 
@@ -169,25 +183,36 @@ def baseline_metrics(spark: SparkSession, tables: str) -> DataFrame:
 STAND_IN = {"fare": (2.5, 2.5), "duration": (120.0, 200.0)}
 
 
-def _stand_in(spark: SparkSession, tables: str, target: str) -> DataFrame:
+def _stand_in(spark: SparkSession, tables: str, target: str, silver: DataFrame | None = None) -> DataFrame:
     base, per_mile = STAND_IN[target]
-    rows = _prepared(spark, tables, target)
+    rows = _prepared(spark, tables, target, silver)
     return rows.withColumn("prediction", F.lit(base) + F.lit(per_mile) * F.col("haversine_miles"))
 
 
+def _measure_per_target(spark: SparkSession, tables: str, measure, schema: str) -> DataFrame:
+    """One row per target of ``measure(scored rows)``, computed over one shared Silver."""
+    rows = []
+    with _shared_silver(spark, tables) as silver:
+        for target in TARGET_ORDER:
+            rows.append((target, *measure(_stand_in(spark, tables, target, silver)).first()))
+    return spark.createDataFrame(rows, schema)
+
+
 def regression_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """RMSE, MAE and R-squared of the stand-in predictions per target, over all prepared rows."""
-    parts = [metrics_of(_stand_in(spark, tables, t)).select(F.lit(t).alias("target"), "*") for t in TARGET_ORDER]
-    return parts[0].unionByName(parts[1])
+    return _measure_per_target(
+        spark, tables, metrics_of, "target string, rows bigint, rmse double, mae double, r2 double"
+    )
 
 
 def median_absolute_error(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate (1% of rank) median absolute error of the stand-in predictions per target."""
-    parts = [
-        median_of(_stand_in(spark, tables, t), rel_error=0.01).select(F.lit(t).alias("target"), "*")
-        for t in TARGET_ORDER
-    ]
-    return parts[0].unionByName(parts[1])
+    return _measure_per_target(
+        spark,
+        tables,
+        lambda scored: median_of(scored, rel_error=0.01),
+        "target string, rows bigint, median_absolute_error double",
+    )
 
 
 def mape(spark: SparkSession, tables: str) -> DataFrame:
