@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 _KEPT_CHUNKS = 1 << 20
 _LONG_CHUNK = 64
 
@@ -29,21 +28,43 @@ class ChunkIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        whole, *parts = (ChunkIds._ids(self, x) for x in (" it's \n 42.\tYes ", "it's", "42.", "Yes"))
-        if whole != b"".join(parts):
+        self.model = self.tokenizer.model
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        if ids(" it's \n 42.\tYes ") != ids("it's") + ids("42.") + ids("Yes"):
             raise ValueError(f"{path}: this tokenizer keeps white space, so texts can't be cut at it")
+        # Latin letters as the model sees them, for tokenizers that lower their case
+        folds = ids("\u00c9B,") == ids("\u00e9b") + ids(",")
+        letters = [c for c in map(chr, range(97, 0x130)) if c.isalpha() and c.islower()] if folds else []
+        self.letters = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = self._ids(chunk)
+        ids = self._latin(chunk) if self.letters and len(chunk) > 1 and max(chunk) < "\u0130" else None
+        if ids is None:
+            ids = self._ids(chunk)
         if len(chunk) <= _LONG_CHUNK:
             if len(self) >= _KEPT_CHUNKS:
                 self.clear()
             self[chunk] = ids
         return ids
 
+    def _latin(self, chunk: str) -> bytes | None:
+        """Ids of a Latin word, perhaps with a comma or full stop, from those of its lower-case form."""
+        if chunk[-1] in ",." and chunk[:-1].isalpha():
+            return self[chunk[:-1]] + self[chunk[-1]]
+        if not chunk.isalpha():
+            return None
+        lower = chunk.lower()
+        if lower != chunk:
+            return self[lower]
+        return self._packed([token.id for token in self.model.tokenize(chunk.translate(self.letters))])
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return array("I", ids).tobytes()
+
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text, as the tokenizers library gives them without added special tokens."""
         return b"".join(map(self.__getitem__, chunks(text)))
@@ -57,8 +78,9 @@ def chunks(text: str | None) -> list[str]:
 class ChunkCounts(ChunkIds):
     """Number of ids of a chunk; the ids themselves are not kept."""
 
-    def _ids(self, text: str) -> int:
-        return len(super()._ids(text)) // 4
+    @staticmethod
+    def _packed(ids: list[int]) -> int:
+        return len(ids)
 
 
 @lru_cache(maxsize=1)
