@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridecell.llm.words import anchors, mix
+from ridecell.llm.words import anchors, mix, window_hashes
 from ridecell.llm.work import Workspace
 
 SHARD_BYTES = 8 << 20
@@ -57,25 +57,11 @@ class Search:
         """Places of a window that its anchor may take (64 at most)."""
         return self.window - self.seed + 1
 
-    def seeds(self, values: np.ndarray) -> np.ndarray:
-        """Hash of each stretch of ``seed`` values."""
-        span, size, at, out = mix(values.astype(np.uint64) + np.uint64(1)), 1, 0, None
-        count = len(values) - self.seed + 1
-        while True:
-            if self.seed & size:
-                part = span[at : at + count]
-                out = part if out is None else out * np.uint64(0xD6E8FEB86659FD93) + part
-                at += size
-            size *= 2
-            if size > self.seed:
-                return mix(out.copy())
-            span = span[: -size // 2] * np.uint64((0xA0761D6478BD642F * (2 * size + 1)) % 2**64 | 1) + span[size // 2 :]
-
     def places(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Anchors of all windows of one document: positions and hashes."""
         found, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for low in range(0, len(values) - self.window + 1, _SEGMENT):
-            own = self.seeds(values[low : low + _SEGMENT + self.window - 1])
+            own = window_hashes(values[low : low + _SEGMENT + self.window - 1], self.seed)
             at = anchors(own, self.run)
             found.append(at + low)
             hashes.append(own[at])
@@ -101,10 +87,8 @@ def stretch_keys(rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
     """A hash of each stretch and its limits."""
     rest = -rows.shape[1] * rows.itemsize % 8 // rows.itemsize
     words = np.ascontiguousarray(np.pad(rows, ((0, 0), (0, rest)))).view(np.uint64)
-    out = mix(left.astype(np.uint64) * np.uint64(1 << 32) + right.astype(np.uint64))
-    for column in words.T:
-        out = mix(out * np.uint64(0xD6E8FEB86659FD93) + column)
-    return out
+    limits = left.astype(np.uint64) * np.uint64(1 << 32) + right.astype(np.uint64)
+    return window_hashes(np.column_stack([words, limits]), words.shape[1] + 1)[:, 0]
 
 
 def _buckets(hashes: np.ndarray, count: int) -> np.ndarray:
@@ -184,7 +168,7 @@ def without_repeats(
 
     def surroundings(table: pa.Table, hashes: np.ndarray):
         """Of each document: its anchors that repeat, their hashes, and the rows around them."""
-        hashes = np.sort(hashes)
+        hashes, found = np.sort(hashes), []
         for doc_id, values, at, own in known(table):
             some = np.zeros(len(own), bool)
             if len(hashes) and len(own):
@@ -196,7 +180,12 @@ def without_repeats(
             twins = np.flatnonzero(own[order][1:] == own[order][:-1])
             later, earlier = order[twins + 1], order[twins]
             left[later] = np.minimum(left[later], at[later] - at[earlier] - 1)
-            yield doc_id, values, at, own, around, left, right, stretch_keys(around, left, right)
+            found.append((doc_id, values, at, own, around, left, right))
+        keys = stretch_keys(*(np.concatenate([x[i] for x in found]) for i in (4, 5, 6))) if found else None
+        high = 0
+        for row in found:
+            low, high = high, high + len(row[2])
+            yield *row, keys[low:high]
 
     def first_of(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct keys in order, the place of each one's smallest document, and whether it occurs again."""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecell.llm.repeats import Search, Surroundings, bits_of, stretch_keys, without_repeats
-from ridecell.llm.words import mix, split_words, text_bytes
+from ridecell.llm.words import mix, split_words, text_bytes, window_hashes
 from ridecell.llm.work import documents
 
 
@@ -69,9 +69,7 @@ def _in_reference_block(search: Search, found: Surroundings) -> np.ndarray:
     # the same window of a document may lie in stretches around other anchors, which are no copies
     anchor = np.ascontiguousarray(found.values[:, search.run - 1 : search.run - 1 + search.seed])
     anchor = stretch_keys(anchor, np.zeros(len(anchor)), np.zeros(len(anchor)))
-    hashes = np.repeat(anchor[:, None], search.run, axis=1)
-    for i in range(search.window):
-        hashes = mix(hashes * np.uint64(0xD6E8FEB86659FD93) + found.values[:, i : i + search.run])
+    hashes = mix(window_hashes(found.values, search.window) ^ anchor[:, None])
     flat = hashes[row, start]
     order = np.argsort(flat, kind="stable")
     flat, row, start = flat[order], row[order], start[order]

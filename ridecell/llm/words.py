@@ -102,20 +102,27 @@ def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
 
 
 def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of each run of ``width`` consecutive values (fewer values: none)."""
-    count = len(values) - width + 1
-    if count <= 0:
-        return np.zeros(0, np.uint64)
-    out, span, at, size = None, values.astype(np.uint64), 0, 1
-    while True:
+    """A 64-bit hash of each run of ``width`` consecutive values, along the last axis (fewer values: none)."""
+    count = max(0, values.shape[-1] - width + 1)
+    out, at, size = None, 0, 1
+    span = _BYTE_VALUE[values] if values.dtype == np.uint8 else mix(values.astype(np.uint64) + np.uint64(1))
+    while count:
         if width & size:
-            part = span[at : at + count]
-            out = part.copy() if out is None else mix(out * np.uint64(0xD6E8FEB86659FD93) + part)
+            part = span[..., at : at + count]
+            out = part.copy() if out is None else _folded(out, part)
             at += size
         size *= 2
         if size > width:
-            return out
-        span = mix(span[: -size // 2] * np.uint64(0xA0761D6478BD642F) + span[size // 2 :])
+            return mix(out)
+        span = _folded(span[..., : -(size // 2)], span[..., size // 2 :])
+    return np.zeros((*values.shape[:-1], 0), np.uint64)
+
+
+def _folded(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    out = x * np.uint64(0xD6E8FEB86659FD93)
+    out ^= out >> np.uint64(32)
+    out += y
+    return out
 
 
 def sliding(values: np.ndarray, width: int, choose=np.minimum) -> np.ndarray:
