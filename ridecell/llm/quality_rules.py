@@ -220,11 +220,24 @@ def _pruned(held_back: DataFrame, rule: list[Condition], least_precision: float,
     return rule[:n] if bad >= least and bad >= least_precision * (bad + good) else []
 
 
+def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Text statistics, base_failed and kept of every document (doc_id, text).
+
+    Rules are learned from the documents that ``labels`` (doc_id, quality) covers.
+    """
+    work = Workspace(docs.sparkSession, "quality-rules")
+    stats = work.save(with_text_statistics(docs.select("doc_id", "text")).drop("text"), "statistics")
+    rules = learn_rules(work.save(stats.join(labels.select("doc_id", "quality"), "doc_id"), "labelled"))
+    return stats.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & decision(rules))
+
+
+def rejected_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id of the documents that are not kept."""
+    return judged(docs, labels).where("NOT kept").select("doc_id").distinct()
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and verdict of every document, with rules learned from the labelled ones."""
+    verdict = judged(documents(spark, folder), read_table(spark, folder, "labels"))
     names = ["word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    work = Workspace(spark, "quality-rules")
-    stats = work.save(with_text_statistics(documents(spark, folder).select("doc_id", "text")).drop("text"), "statistics")
-    rules = learn_rules(work.save(stats.join(read_table(spark, folder, "labels"), "doc_id"), "labelled"))
-    verdict = stats.withColumn("base_failed", base_failed()).withColumn("kept", ~F.col("base_failed") & decision(rules))
     return verdict.select("doc_id", "n_words", *names, "base_failed", "kept", "n_exclamations", "n_capitals")
