@@ -57,11 +57,28 @@ class Lattices(dict):
             raise ValueError(f"{path}: without byte pieces some texts can't be decoded again")
         self.longest = max(map(len, self.pieces))
         self.least = min(weight for _, weight in self.pieces.values())
+        # where no piece joins a letter with a comma or full stop, a word's lattice goes on with one more edge
+        joined = {x for piece in self.pieces for x in ",." if re.search(rf"[^\W\d_][{x}]", piece)}
+        self.ends = {x: self._edge(self.pieces[x][0]) for x in ",." if x in self.pieces and x not in joined}
         for piece in list(self.pieces):  # beginnings of pieces, so that a search knows when to stop
             for stop in range(1, len(piece)):
                 self.pieces.setdefault(piece[:stop], (0, 0.0))
 
+    @staticmethod
+    def _edge(piece: int) -> tuple[bytes, ...]:
+        return array("d", [1]).tobytes(), array("i", [piece]).tobytes(), array("i", [1]).tobytes(), array("i", [1]).tobytes()
+
     def __missing__(self, unit: str) -> tuple[bytes, ...]:
+        if unit[-1] in self.ends and unit[-2:-1].isalpha():
+            made = tuple(x + y for x, y in zip(self[unit[:-1]], self.ends[unit[-1]], strict=True))
+        else:
+            made = self._lattice(unit)
+        if len(self) >= _KEPT_UNITS:
+            self.clear()
+        self[unit] = made
+        return made
+
+    def _lattice(self, unit: str) -> tuple[bytes, ...]:
         size, get = len(unit), self.pieces.get
         reach, into = [1.0] + [0.0] * size, [[] for _ in range(size + 1)]
         for start in range(size):
@@ -82,7 +99,8 @@ class Lattices(dict):
                     into[stop].append((here * weight, piece, stop - start))
             if alone:  # a character without a piece is its bytes
                 reach[start + 1] += here * self.least
-                into[start + 1].append((here * self.least, -ord(unit[start]), 1))
+                code = ord(unit[start])
+                into[start + 1].append((here * self.least, self.bytes[code] if code < 128 else -code, 1))
         shares, ids, backs = array("d"), array("i"), array("i")
         for total, own in zip(reach, into):
             upto = 0.0
@@ -91,11 +109,7 @@ class Lattices(dict):
                 shares.append(upto / total)
                 ids.append(piece)
                 backs.append(back)
-        made = shares.tobytes(), ids.tobytes(), backs.tobytes(), array("i", map(len, into)).tobytes()
-        if len(self) >= _KEPT_UNITS:
-            self.clear()
-        self[unit] = made
-        return made
+        return shares.tobytes(), ids.tobytes(), backs.tobytes(), array("i", map(len, into)).tobytes()
 
     def sample(self, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
         """Piece ids of each text; ``keys`` seed the draws of their texts."""
