@@ -63,7 +63,7 @@ FROM batch_units"""
 
 def merge_gold_state(spark: SparkSession, tables: str) -> DataFrame:
     """Stored state merged with the per-batch totals of all raw trips: new additive state."""
-    batches = gold.batch_units(_silver(spark, tables, carry=("batch_file",)), by=("batch_file",))
+    batches = gold.batch_units(_silver(spark, tables))
     stored = gold.state_units(read_state(spark, table_path(tables, SUMMARY_STATE)))
     return gold.units_to_state(gold.merge_units(stored, batches))
 

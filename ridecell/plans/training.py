@@ -31,58 +31,40 @@ from ridecell.sources.models import (
     write_run_metadata,
 )
 
-# Default hyperparameters per algorithm.
+# Default hyperparameters per algorithm.  Leaves of few trips would follow single
+# outliers.  The memory for split statistics is fixed, since the order in which
+# nodes are split, and with it a forest's random choices, depends on it.
 DEFAULT_PARAMS = {
     "gbt": {
         "maxDepth": 8,
         "maxIter": 100,
         "maxBins": 64,
+        "minInstancesPerNode": 200,
+        "maxMemoryInMB": 64,
         "subsamplingRate": 0.8,
         "seed": 42,
         "lossType": "squared",
         "stepSize": 0.1,
     },
-    "rf": {"numTrees": 80, "maxDepth": 10, "maxBins": 64, "subsamplingRate": 0.8, "seed": 42},
+    "rf": {
+        "numTrees": 80,
+        "maxDepth": 10,
+        "maxBins": 64,
+        "minInstancesPerNode": 100,
+        "maxMemoryInMB": 64,
+        "subsamplingRate": 0.8,
+        "seed": 42,
+    },
     "lr": {"maxIter": 100, "regParam": 0.0, "elasticNetParam": 0.0},
 }
 _ESTIMATORS = {"gbt": GBTRegressor, "rf": RandomForestRegressor, "lr": LinearRegression}
 METRIC_KEYS = ["rows", "rmse", "mae", "r2", "median_absolute_error", "mape_percent"]
 
 
-TREE_MEMORY_DEFAULT_MB = 256
-
-
-def _memory_mb(text: str) -> int:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    return int(float(text[:-1]) * units[text[-1]]) if text[-1] in units else int(text) // (1024 * 1024)
-
-
-def tree_memory_mb(spark: SparkSession | None) -> int:
-    """Per-task budget for the split statistics of tree learners.
-
-    Every concurrently running task may hold that much, so the budget is a
-    fifth of an executor's heap shared by its cores, capped at Spark's default
-    of 256 MB (which it equals on ordinarily sized executors).
-    """
-    if spark is None:
-        return TREE_MEMORY_DEFAULT_MB
-    sc = spark.sparkContext
-    if sc.master.startswith("local"):
-        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() // (1024 * 1024)
-        cores = sc.defaultParallelism
-    else:
-        heap_mb = _memory_mb(spark.conf.get("spark.executor.memory", "1g"))
-        cores = int(spark.conf.get("spark.executor.cores", "1"))
-    return int(max(16, min(TREE_MEMORY_DEFAULT_MB, heap_mb / 5 / max(1, cores))))
-
-
 def regressor(algorithm: str, spark: SparkSession | None = None, **params):
     if algorithm not in _ESTIMATORS:
         raise ValueError(f"unknown algorithm {algorithm!r}; expected one of {sorted(_ESTIMATORS)}")
     merged = {**DEFAULT_PARAMS[algorithm], **params}
-    if algorithm in ("gbt", "rf") and "maxMemoryInMB" not in merged:
-        merged["maxMemoryInMB"] = tree_memory_mb(spark)
     return _ESTIMATORS[algorithm](featuresCol="features", labelCol="label", **merged), merged
 
 

@@ -90,9 +90,14 @@ class GoldStore:
         return self.spark.read.schema(GOLD_SCHEMA).parquet(path).select(*GOLD_COLUMNS)
 
     def read_state(self) -> DataFrame:
-        """Six-column state of the latest commit, or the initial state before any."""
-        path = self.snapshot_path()
-        return read_state(self.spark, path if path is not None else self.initial_state)
+        """Six-column state of the latest commit, or the initial state before any.
+
+        A committed snapshot that is missing is an error: going on without it
+        would publish Gold without its history.
+        """
+        if self.latest_version() is None:
+            return read_state(self.spark, self.initial_state)
+        return self.read_gold().select(*STATE_COLUMNS)
 
     @property
     def applied_dir(self) -> str:

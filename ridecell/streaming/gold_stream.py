@@ -9,10 +9,13 @@ restart with the same id, which ``process_batch`` skips.  There is no
 watermark: the summary is by hour of day over all dates, so late rows are
 always accepted and the state stays bounded by cells x 24.
 
-With a quarantine folder, a failing micro-batch is split into its files; each
-file is retried, and a file that still fails has its rows stored with the
-error text in the quarantine table, its Silver rows removed, and the stream
-goes on with the next files.
+With a quarantine folder, a failing micro-batch is split into its files, each
+under an id of its own that does not depend on the micro-batch.  Each file is
+retried, and a file that still fails has its rows stored with the error text
+in the quarantine table, its Silver rows removed, and the stream goes on with
+the next files.  A file that cannot be read at all leaves its path and error in
+a table beside it (``unreadable_files``).  After a stop between two files, the
+replay goes on file by file and repeats neither Gold totals nor quarantined rows.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from ridecell.plans.batch_job import StorePaths, process_batch
 from ridecell.schemas import BRONZE_SCHEMA
 from ridecell.sources.bronze import BATCH_FILE_GLOB
 from ridecell.sources.silver_store import remove_batch
-from ridecell.streaming.ingest import inbox_stream
+from ridecell.streaming.ingest import inbox_paths
 
 Process = Callable[[SparkSession, DataFrame, StorePaths, str], object]
 
@@ -50,50 +53,68 @@ def _attempt(run: Callable[[], object], retries: int) -> tuple[bool, str, int]:
     return False, error, retries + 1
 
 
-def _quarantine_rows(rows: DataFrame, quarantine: str, batch_id: str, source: str, error: str, attempts: int) -> None:
-    rows.withColumns(
-        {
-            "batch_id": F.lit(batch_id),
-            "source_file": F.lit(source),
-            "error": F.lit(error),
-            "attempts": F.lit(attempts),
-            "quarantined_at": F.current_timestamp(),
-        }
-    ).write.mode("append").parquet(quarantine)
+def unreadable_files(quarantine: str) -> str:
+    """Table of quarantined files whose rows could not be read: batch_id, source_file, error, attempts."""
+    return f"{quarantine.rstrip('/')}_unreadable"
 
 
-def source_files(batch: DataFrame) -> list[str]:
-    """Files the rows of a micro-batch come from (at most the per-trigger file cap)."""
-    names = batch.select(F.input_file_name().alias("f")).distinct().collect()
-    return sorted(r.f for r in names if r.f)
+def _quarantine(rows: DataFrame, quarantine: str, batch_id: str, source: str, error: str, attempts: int) -> None:
+    """Store the rows of a failed file, or its path if they can't be read; a replay replaces what it stored."""
+    notes = {
+        "batch_id": F.lit(batch_id),
+        "source_file": F.lit(source),
+        "error": F.lit(error),
+        "attempts": F.lit(attempts),
+        "quarantined_at": F.current_timestamp(),
+    }
 
+    def store(held: DataFrame, path: str) -> None:
+        writer = held.withColumns(notes).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch_id").parquet(path)
 
-def apply_micro_batch(
+    readable, _, _ = _attempt(lambda: store(rows, quarantine), 0)
+    if not readable:
+        store(rows.sparkSession.range(1).select(), unreadable_files(quarantine))
+
+
+def file_batch_id(stream: str, source: str) -> str:
+    """Id under which one landed file of a stream is applied, in whichever micro-batch it comes."""
+    return f"{stream}-file-{hashlib.sha1(source.encode('utf-8')).hexdigest()[:16]}"
+
+
+def apply_files(
     spark: SparkSession,
-    batch: DataFrame,
-    batch_id: str,
+    files: list[str],
+    stream: str,
+    epoch: int,
     paths: StorePaths,
     process: Process = process_batch,
     quarantine: str | None = None,
     retries: int = 3,
 ) -> None:
-    """Apply one micro-batch; with ``quarantine``, isolate and quarantine failing files."""
+    """Apply the files of one micro-batch; with ``quarantine``, isolate and quarantine failing files."""
+    if not files:
+        return
+    read = lambda *names: spark.read.schema(BRONZE_SCHEMA).parquet(*names)
+    together = f"{stream}-{epoch}"
     if quarantine is None:
-        process(spark, batch, paths, batch_id)
+        process(spark, read(*files), paths, together)
+        return
+    store = paths.gold_store(spark)
+    if store.is_applied(together):
         return
-    files = source_files(batch)
-    if len(files) > 1:
-        ok, _, _ = _attempt(lambda: process(spark, batch, paths, batch_id), 0)
+    # Files applied one by one before a stop must not be counted again with the others.
+    if len(files) > 1 and not any(store.is_applied(file_batch_id(stream, source)) for source in files):
+        ok, _, _ = _attempt(lambda: process(spark, read(*files), paths, together), 0)
         if ok:
             return
-        remove_batch(spark, paths.silver, batch_id)
+        remove_batch(spark, paths.silver, together)
     for source in files:
-        file_id = f"{batch_id}-{hashlib.sha1(source.encode('utf-8')).hexdigest()[:8]}"
-        rows = spark.read.schema(BRONZE_SCHEMA).parquet(source)
-        ok, error, attempts = _attempt(lambda: process(spark, rows, paths, file_id), retries)
+        file_id = file_batch_id(stream, source)
+        ok, error, attempts = _attempt(lambda: process(spark, read(source), paths, file_id), retries)
         if not ok:
             remove_batch(spark, paths.silver, file_id)
-            _quarantine_rows(rows, quarantine, file_id, source, error, attempts)
+            _quarantine(read(source), quarantine, file_id, source, error, attempts)
 
 
 def stream_to_gold(
@@ -112,10 +133,11 @@ def stream_to_gold(
     sid = stream_id(checkpoint)
 
     def each(batch: DataFrame, epoch: int) -> None:
-        apply_micro_batch(batch.sparkSession, batch, f"{sid}-{epoch}", paths, process, quarantine, retries)
+        files = sorted(row.path for row in batch.collect())  # at most max_files
+        apply_files(batch.sparkSession, files, sid, epoch, paths, process, quarantine, retries)
 
     writer = (
-        inbox_stream(spark, inbox, glob, max_files)
+        inbox_paths(spark, inbox, glob, max_files)
         .writeStream.foreachBatch(each)
         .option("checkpointLocation", checkpoint)
     )

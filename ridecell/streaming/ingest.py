@@ -6,19 +6,23 @@ the glob leaves out ``*.parquet.tmp`` files still being written), at most
 ``max_files`` per trigger, which is the back-pressure bound.  Progress lives in
 the checkpoint and the Parquet file sink commits through its own log, so a
 stop at any point and a restart land every file once.  A file name seen
-before is not read again, so a re-landed file adds nothing.  The sink only
+before is not read again, however long ago that was, so a re-landed file adds
+nothing, and a file counts as new whatever its modification time.  The sink only
 adds files; Bronze files are never modified.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ridecell.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 from ridecell.sources.bronze import BATCH_FILE_GLOB
 
+# By default the file source forgets, and skips, files a week older than the newest.
+_ANY_AGE = "36500d"
+
 
 def inbox_stream(
     spark: SparkSession,
@@ -28,12 +32,22 @@ def inbox_stream(
     schema: StructType = BRONZE_SCHEMA,
 ) -> DataFrame:
     """The stream of raw rows of newly landed batch files in ``inbox``."""
+    rows = _inbox_files(spark.readStream.schema(schema), glob, max_files).parquet(inbox)
+    return rows.select(*BRONZE_COLUMNS)
+
+
+def inbox_paths(spark: SparkSession, inbox: str, glob: str = BATCH_FILE_GLOB, max_files: int = 200) -> DataFrame:
+    """The stream of ``path`` of newly landed batch files; the files themselves are not opened."""
+    files = _inbox_files(spark.readStream.format("binaryFile"), glob, max_files)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return files.schema(schema).load(inbox).select("path")
+
+
+def _inbox_files(reader: DataStreamReader, glob: str, max_files: int) -> DataStreamReader:
     return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", glob)
+        reader.option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", max_files)
-        .parquet(inbox)
-        .select(*BRONZE_COLUMNS)
+        .option("maxFileAge", _ANY_AGE)
     )
 
 
