@@ -268,7 +268,6 @@ def _finished(rows: DataFrame, shard: str, again: DataFrame, answers: DataFrame,
     def act(table: pa.Table, notes: pa.Table) -> pa.Table:
         kind = notes.column("kind").to_numpy()
         replied = notes.filter(pa.array(kind == 1)).select(["hashes", "bits"]).rename_columns(["keys", "bits"])
-        own = table.drop_columns([shard]).append_column("shard", table.column(shard))
-        return apply(own, notes.filter(pa.array(kind == 0)), replied)
+        return apply(table.drop_columns([shard]), notes.filter(pa.array(kind == 0)), replied)
 
     return rows.groupBy(shard).cogroup(both.groupBy("shard")).applyInArrow(act, schema)
