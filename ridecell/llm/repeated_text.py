@@ -15,7 +15,7 @@ from ridecell.llm.words import text_bytes
 from ridecell.llm.work import documents
 
 
-def remove_repeated_text(docs: DataFrame, length: int = 50, seed: int = 32) -> DataFrame:
+def remove_repeated_text(docs: DataFrame, length: int = 50, seed: int = 20) -> DataFrame:
     """doc_id, n_bytes, spans (start and stop of removed bytes) and kept (the bytes left) of every document.
 
     Removes each byte covered by a string of ``length`` bytes that also starts
@@ -37,7 +37,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 50, seed: int = 32) -> D
         return pa.table({"doc_id": table.column("doc_id"), "n_bytes": sizes, "spans": pa.array(spans, span), "kept": pa.array(kept, pa.binary())})
 
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
-    search = Search(length, min(seed, length), _bytes, _in_earlier_documents, across=True)
+    search = Search(length, min(seed, length), _bytes, _in_earlier_documents, across=True, kind="u1")
     return without_repeats(docs.select("doc_id", "text"), search, finish, schema, "repeated-text")
 
 

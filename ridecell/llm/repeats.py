@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ridecell.llm.words import anchors, mix, window_hashes
 from ridecell.llm.work import Workspace
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 _SEGMENT = 1 << 20
 
 
@@ -51,6 +51,7 @@ class Search:
     read: Callable[[pa.ChunkedArray], Iterator[np.ndarray]]
     judge: Callable[["Search", Surroundings], np.ndarray]
     across: bool  # only copies in documents of other ids count
+    kind: str  # numpy type of the values
 
     @property
     def run(self) -> int:
@@ -204,18 +205,22 @@ def without_repeats(
             return _ASKED.empty_table()
         owner, own, around, left, right, keys = map(np.concatenate, zip(*parts, strict=True))
         keys, at, many = first_of(keys, owner)
-        columns = {"keys": keys, "docs": owner[at], "many": many, "left": left[at].astype(np.uint8)}
+        columns = {"docs": owner[at], "many": many, "left": left[at].astype(np.uint8)}
         columns |= {"right": right[at].astype(np.uint8), "around": around[at]}
-        return _by_bucket(_buckets(own[at], count), table.column("shard")[0].as_py(), columns)
+        asked = _by_bucket(_buckets(own[at], count), table.column("shard")[0].as_py(), columns)
+        packed = [pa.compress(x.as_buffer(), "zstd", asbytes=True) for x in asked.column("around")]
+        return asked.set_column(asked.num_columns - 1, "around", pa.array(packed, pa.binary()))
 
     def answer(table: pa.Table) -> pa.Table:
         width = search.run - 1 + search.window
-        raw = b"".join(table.column("around").to_pylist())
-        left = _joined(table, "left", np.uint8)
-        around = np.frombuffer(raw, np.dtype(f"u{len(raw) // (len(left) * width)}")).reshape(-1, width)
+        sizes = [len(x) for x in table.column("left").to_pylist()]
+        unit = width * np.dtype(search.kind).itemsize
+        packed = zip(table.column("around"), sizes, strict=True)
+        raw = b"".join(pa.decompress(x.as_buffer(), size * unit, "zstd", asbytes=True) for x, size in packed)
+        around, left = np.frombuffer(raw, search.kind).reshape(-1, width), _joined(table, "left", np.uint8)
         found = Surroundings(around, left, _joined(table, "right", np.uint8), _joined(table, "docs", np.int64), _joined(table, "many", bool))
-        bits, keys = search.judge(search, found), _joined(table, "keys", np.uint64)
-        shards = np.repeat(table.column("shard").to_numpy(), [len(x) for x in table.column("left").to_pylist()])
+        bits, keys = search.judge(search, found), stretch_keys(around, found.left, found.right)
+        shards = np.repeat(table.column("shard").to_numpy(), sizes)
         some = bits > 0
         out = _by_bucket(shards[some], 0, {"keys": keys[some], "bits": bits[some]})
         return out.select(["bucket", "keys", "bits"]).rename_columns(["shard", "keys", "bits"])
@@ -255,7 +260,7 @@ def without_repeats(
     return _finished(rows, shard, again, answers, apply, schema)
 
 
-_ASKED_SQL = "bucket long, shard long, keys binary, docs binary, many binary, left binary, right binary, around binary"
+_ASKED_SQL = "bucket long, shard long, docs binary, many binary, left binary, right binary, around binary"
 _ASKED = pa.schema([(x.split()[0], pa.int64() if x.endswith("long") else pa.binary()) for x in _ASKED_SQL.split(", ")])
 
 

@@ -50,7 +50,7 @@ def remove_shared_passages(docs: DataFrame, length: int = 35, seed: int = 8) ->
         return pa.table(columns | {"n_words": pa.array(sizes), "n_removed": pa.array(removed, pa.int64())})
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", n_words bigint, n_removed bigint"
-    search = Search(length, min(seed, length), _word_values, _in_reference_block, across=False)
+    search = Search(length, min(seed, length), _word_values, _in_reference_block, across=False, kind="u4")
     return without_repeats(docs, search, finish, schema, "shared-passages")
 
 
