@@ -14,6 +14,8 @@ from ridecell.llm.suffix_order import sorted_windows
 from ridecell.llm.words import text_bytes
 from ridecell.llm.work import documents
 
+_SORTED_ROWS = 8192
+
 
 def remove_repeated_text(docs: DataFrame, length: int = 50, seed: int = 20) -> DataFrame:
     """doc_id, n_bytes, spans (start and stop of removed bytes) and kept (the bytes left) of every document.
@@ -60,18 +62,29 @@ def _in_earlier_documents(search: Search, found: Surroundings) -> np.ndarray:
     core = np.ascontiguousarray(found.values[:, search.run - 1 : search.run - 1 + search.seed])
     none = np.zeros(len(core), np.uint8)
     _, group, sizes = np.unique(stretch_keys(core, none, none)[rest], return_inverse=True, return_counts=True)
-    rows = np.flatnonzero(rest)[sizes[group] > 1]
-    if not len(rows):
-        return out
-    row, start = np.nonzero(valid[rows])
+    turn = np.argsort(group, kind="stable")
+    turn = turn[sizes[group[turn]] > 1]
+    rows, group = np.flatnonzero(rest)[turn], group[turn]
+    borders = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1], [True]))) if len(rows) else np.zeros(1, np.int64)
+    low = 0
+    while low < len(rows):  # whole groups of equal anchors at a time, to bound the sorted windows
+        high = int(borders[max(np.searchsorted(borders, low + _SORTED_ROWS, "right") - 1, np.searchsorted(borders, low, "right"))])
+        part = rows[low:high]
+        out[part] |= _earlier_windows(search, found, valid[part], part)
+        low = high
+    return out
+
+
+def _earlier_windows(search: Search, found: Surroundings, valid: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Of some rows, the windows that a smaller doc_id among these rows has."""
+    row, start = np.nonzero(valid)
     windows = np.lib.stride_tricks.sliding_window_view(found.values[rows], search.window, axis=1)[row, start]
     order, fresh = sorted_windows(windows)
     docs = found.docs[rows][row]
     least = np.minimum.reduceat(docs[order], np.flatnonzero(fresh))[np.cumsum(fresh) - 1]
-    gone = np.zeros((len(rows), search.run), bool)
+    gone = np.zeros(valid.shape, bool)
     gone[row[order], start[order]] = least < docs[order]
-    out[rows] |= bits_of(gone)
-    return out
+    return bits_of(gone)
 
 
 def deduplicated_bytes(spark: SparkSession, folder: str) -> DataFrame:
