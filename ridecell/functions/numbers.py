@@ -1,9 +1,9 @@
 """Exact money and distance arithmetic.
 
-Doubles that stand for cents are summed as whole numbers of the smallest unit
-(cents for scale 2), so sums are exact and do not depend on the order in which
-partitions are combined.  Averages are rounded half up from the exact quotient
-with integer arithmetic, which a double division cannot guarantee on ties.
+Doubles that stand for decimal amounts are summed as decimals, so sums are
+exact and do not depend on the order in which partitions are combined.
+Averages are rounded half up from the decimal quotient, which a division of
+doubles cannot guarantee on ties.
 """
 
 from __future__ import annotations
@@ -28,38 +28,31 @@ def finite_or_null(x: Column) -> Column:
     return F.when(is_finite(x), x)
 
 
-def to_units(x: Column, scale: int = 2) -> Column:
-    """Whole number of ``10**-scale`` units in ``x`` (null unless finite).
-
-    The double's shortest decimal text is rounded half up to ``scale`` places.
-    """
-    dec = x.cast(T.DecimalType(18 + scale, scale))
-    return F.when(is_finite(x), (dec * F.lit(10**scale)).cast(T.LongType()))
+# Twelve decimals, and room for sums below 1e26.
+EXACT = T.DecimalType(38, 12)
+LARGEST_VALUE = 1e20
+LARGEST_TOTAL = 1e24
 
 
-def units_to_double(units: Column, scale: int = 2) -> Column:
-    """The double nearest to ``units * 10**-scale``; null stays null."""
-    return units.cast(T.DoubleType()) / F.lit(float(10**scale))
+def exact(x: Column, largest: float = LARGEST_VALUE) -> Column:
+    """``x`` as an exact decimal (null unless finite), from the double's shortest decimal text.
 
-
-def _floor_div(num: Column, den: Column) -> Column:
-    """``num // den`` for ``num >= 0`` and ``den > 0``, both longs below 2**53."""
-    exact = num - num % den
-    return (exact / den).cast(T.LongType())
+    A magnitude above ``largest`` counts as ``largest``: a corrupt value still
+    shows in its total, and cannot make the sum fail.
+    """
+    bounded = F.least(F.greatest(x, F.lit(-largest)), F.lit(largest))
+    return F.when(is_finite(x), bounded).cast(EXACT)
 
 
-def rounded_ratio(units: Column, count: Column, scale: int = 2, digits: int = 2) -> Column:
-    """``units * 10**-scale / count`` rounded half up (away from zero) to ``digits`` places.
+def rounded_ratio(total: Column, count: Column, digits: int = 2) -> Column:
+    """``total / count`` rounded half up (away from zero) to ``digits`` places, as a double.
 
-    Null when ``units`` is null or ``count`` is not positive.  Needs
-    ``scale >= digits``.
+    Null when ``total`` is null or ``count`` is not positive.  The decimal
+    quotient has twelve places, so a total in cents is rounded correctly for
+    counts below ten billion.
     """
-    if scale < digits:
-        raise ValueError("scale must be at least digits")
-    den = count.cast(T.LongType()) * F.lit(10 ** (scale - digits))
-    q = _floor_div(F.abs(units) * 2 + den, den * 2)
-    signed = F.when(units < 0, -q).otherwise(q)
-    return F.when(count > 0, signed.cast(T.DoubleType()) / F.lit(float(10**digits)))
+    quotient = total.cast(EXACT) / F.when(count > 0, count).cast(T.DecimalType(20, 0))
+    return F.round(quotient, digits).cast(T.DoubleType())
 
 
 def round_half_up(x: Column, digits: int = 2) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridecell.functions.geo import DEFAULT_GRID, HexGrid
-from ridecell.functions.numbers import rounded_ratio, to_units, units_to_double
+from ridecell.functions.numbers import LARGEST_TOTAL, exact, rounded_ratio
 
 
 def cell_centres(gold: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
@@ -30,7 +30,7 @@ def with_cell_centres(df: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
 
 
 def _exact_sum(col: str) -> F.Column:
-    return units_to_double(F.sum(to_units(F.col(col))))
+    return F.sum(exact(F.col(col), LARGEST_TOTAL)).cast("double")
 
 
 def pickup_density(extract: DataFrame) -> DataFrame:
@@ -57,18 +57,18 @@ def fare_vs_distance(gold: DataFrame) -> DataFrame:
     ``avg_fare`` is the true average, fare total over trips, rounded half up.
     """
     per_cell = gold.groupBy("start_geo_hash").agg(
-        F.sum(to_units(F.col("total_fare"))).alias("fare_units"),
-        F.sum(to_units(F.col("avg_fare"))).alias("avg_units"),
-        F.sum(to_units(F.col("total_recorded_distance"))).alias("distance_units"),
+        F.sum(exact(F.col("total_fare"), LARGEST_TOTAL)).alias("fare_sum"),
+        F.sum(exact(F.col("avg_fare"), LARGEST_TOTAL)).alias("avg_sum"),
+        F.sum(exact(F.col("total_recorded_distance"), LARGEST_TOTAL)).alias("distance_sum"),
         F.sum("total_trips").alias("total_trips"),
     )
     return per_cell.select(
         "start_geo_hash",
-        units_to_double(F.col("fare_units")).alias("total_fare"),
-        units_to_double(F.col("avg_units")).alias("sum_avg_fare"),
-        units_to_double(F.col("distance_units")).alias("total_recorded_distance"),
+        F.col("fare_sum").cast("double").alias("total_fare"),
+        F.col("avg_sum").cast("double").alias("sum_avg_fare"),
+        F.col("distance_sum").cast("double").alias("total_recorded_distance"),
         "total_trips",
-        rounded_ratio(F.col("fare_units"), F.col("total_trips")).alias("avg_fare"),
+        rounded_ratio(F.col("fare_sum"), F.col("total_trips")).alias("avg_fare"),
     )
 
 
@@ -85,11 +85,11 @@ def kpi_total_fare(gold: DataFrame) -> DataFrame:
 def kpi_average_fare(gold: DataFrame) -> DataFrame:
     """KPI tile "average fare": the sheet's sum of averages beside the true average fare."""
     totals = gold.agg(
-        F.sum(to_units(F.col("avg_fare"))).alias("avg_units"),
-        F.sum(to_units(F.col("total_fare"))).alias("fare_units"),
+        F.sum(exact(F.col("avg_fare"), LARGEST_TOTAL)).alias("avg_sum"),
+        F.sum(exact(F.col("total_fare"), LARGEST_TOTAL)).alias("fare_sum"),
         F.sum("total_trips").alias("trips"),
     )
     return totals.select(
-        units_to_double(F.col("avg_units")).alias("sum_avg_fare"),
-        rounded_ratio(F.col("fare_units"), F.col("trips")).alias("avg_fare"),
+        F.col("avg_sum").cast("double").alias("sum_avg_fare"),
+        rounded_ratio(F.col("fare_sum"), F.col("trips")).alias("avg_fare"),
     )

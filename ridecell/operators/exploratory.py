@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecell.functions.geo import DEFAULT_GRID, HexGrid
-from ridecell.functions.numbers import rounded_ratio, to_units
+from ridecell.functions.numbers import exact, rounded_ratio
 from ridecell.functions.times import with_parsed_times
 from ridecell.operators.enrich import with_haversine
 from ridecell.operators.quality import clean_trips_loose
@@ -49,9 +49,9 @@ def exploratory_silver(bronze: DataFrame, grid: HexGrid = DEFAULT_GRID, loose: b
     )
 
 
-def _mean_units(col: str):
-    units = to_units(F.col(col))
-    return F.sum(units), F.count(units)
+def _sum_and_count(col: str):
+    values = exact(F.col(col))
+    return F.sum(values), F.count(values)
 
 
 def hotspot_summary(silver: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def hotspot_summary(silver: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("total_trips")]
     names = {"avg_fare": "Fare_Amt", "avg_recorded_distance": "Trip_Distance", "avg_haversine_distance": "haversine_miles"}
     for out, col in names.items():
-        s, n = _mean_units(col)
+        s, n = _sum_and_count(col)
         aggs += [s.alias(f"__{out}_s"), n.alias(f"__{out}_n")]
     grouped = silver.groupBy("h3_index", "pickup_hour").agg(*aggs)
     return grouped.select(
@@ -82,7 +82,7 @@ def with_running_mean_of_means(summary: DataFrame) -> DataFrame:
     averages and is rounded half up to 2 decimals.
     """
     w = Window.partitionBy("h3_index").orderBy(F.col("pickup_hour").asc_nulls_first())
-    units = to_units(F.col("avg_fare"))
+    averages = exact(F.col("avg_fare"))
     return summary.withColumn(
-        "running_avg_fare", rounded_ratio(F.sum(units).over(w), F.count(units).over(w))
+        "running_avg_fare", rounded_ratio(F.sum(averages).over(w), F.count(averages).over(w))
     )

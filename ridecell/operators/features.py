@@ -153,10 +153,11 @@ FEATURE_INPUTS = ["Start_Lat", "Start_Lon", "End_Lat", "End_Lon", "haversine_mil
 
 
 def prepare_rows(df: DataFrame, target: str | None) -> DataFrame:
-    """The prepared rows of a model input: ``trip_id``, ``start_time``, 17 features, then ``label``.
+    """The prepared rows of a model input: ``trip_id`` (if any), ``start_time``, 17 features, then ``label``.
 
-    With ``target=None`` no label is required or produced, and ``pickup_year``
-    is kept instead (rows to score).  Rows whose features would be null, NaN or
+    With ``target=None`` no label is required or produced (rows to score).
+    ``pickup_year`` is kept instead, and unchanged what is known of the trip's
+    end: ``end_time``, ``Fare_Amt`` and ``trip_duration_sec``.  Rows whose features would be null, NaN or
     infinite are dropped by testing the features' inputs before deriving them:
     a filter on the derived columns would be pushed below their projection and
     evaluate the trigonometry twice.
@@ -170,8 +171,10 @@ def prepare_rows(df: DataFrame, target: str | None) -> DataFrame:
     for c in FEATURE_INPUTS + (["label"] if target else []):
         cond = cond & is_finite(F.col(c))
     rows = with_landmark_distances(with_time_features(rows.where(cond)))
-    tail = ["label"] if target else ["pickup_year"]
-    return rows.select("trip_id", "start_time", *FEATURE_COLUMNS, *tail)
+    known = [c for c in ("end_time", *TARGETS.values()) if c in df.columns]
+    tail = ["label"] if target else ["pickup_year", *known]
+    head = [c for c in ("trip_id", "start_time") if c in df.columns]
+    return rows.select(*head, *FEATURE_COLUMNS, *tail)
 
 
 def assembler(output: str = "features") -> VectorAssembler:

@@ -2,8 +2,8 @@
 
 State is kept additive - trips and three totals per (pickup cell, hour of day)
 - so that any batching of the input, merged in any order, gives the same
-state.  Inside a job the totals are exact whole numbers of cents (``*_units``
-columns); they are shown as doubles only on the way out.
+state.  Inside a job the totals are exact decimals (``*_exact`` columns); they
+are shown as doubles only on the way out.
 
 Scale notes: the batch aggregate is a plain ``groupBy`` whose partial
 aggregation combines rows map-side, so a hot cell (one taxi rank can hold a
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridecell.functions.numbers import rounded_ratio, to_units, units_to_double
+from ridecell.functions.numbers import LARGEST_TOTAL, exact, rounded_ratio
 from ridecell.schemas import GOLD_COLUMNS, GOLD_KEY, STATE_TOTALS
 
 # Silver column summed into each state total.
@@ -34,12 +34,12 @@ AVERAGES = {
     "avg_recorded_distance": "total_recorded_distance",
     "avg_haversine_distance": "total_haversine_distance",
 }
-UNITS = {t: t + "_units" for t in STATE_TOTALS}
+UNITS = {t: t + "_exact" for t in STATE_TOTALS}
 UNIT_STATE_COLUMNS = GOLD_KEY + ["total_trips"] + list(UNITS.values())
 
 
-def batch_units(silver: DataFrame, by: Sequence[str] = (), scale: int = 2) -> DataFrame:
-    """Exact per-(``by``, cell, hour) trips and cent totals of Silver rows.
+def batch_units(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Exact per-(``by``, cell, hour) trips and totals of Silver rows.
 
     Rows without a pickup cell are dropped.  Every remaining row counts as a
     trip, including repeats and rows with a null fare; null, NaN and infinite
@@ -49,17 +49,17 @@ def batch_units(silver: DataFrame, by: Sequence[str] = (), scale: int = 2) -> Da
         "pickup_hour", F.hour("start_time")
     )
     aggs = [F.count(F.lit(1)).alias("total_trips")]
-    aggs += [F.sum(to_units(F.col(src), scale)).alias(UNITS[t]) for t, src in TOTAL_SOURCES.items()]
+    aggs += [F.sum(exact(F.col(src))).alias(UNITS[t]) for t, src in TOTAL_SOURCES.items()]
     return rows.groupBy(*by, *GOLD_KEY).agg(*aggs)
 
 
-def state_units(state: DataFrame, scale: int = 2) -> DataFrame:
+def state_units(state: DataFrame) -> DataFrame:
     """Stored state (six columns, doubles) as exact unit state; null cells are dropped."""
     return state.where(F.col("start_geo_hash").isNotNull()).select(
         F.col("start_geo_hash"),
         F.col("pickup_hour").cast(T.IntegerType()).alias("pickup_hour"),
         F.col("total_trips").cast(T.LongType()).alias("total_trips"),
-        *[to_units(F.col(t), scale).alias(u) for t, u in UNITS.items()],
+        *[exact(F.col(t), LARGEST_TOTAL).alias(u) for t, u in UNITS.items()],
     )
 
 
@@ -73,16 +73,16 @@ def merge_units(*states: DataFrame) -> DataFrame:
     )
 
 
-def units_to_state(units: DataFrame, scale: int = 2) -> DataFrame:
+def units_to_state(units: DataFrame) -> DataFrame:
     """Unit state shown as the six stored state columns (totals as doubles)."""
     return units.select(
         *GOLD_KEY,
         "total_trips",
-        *[units_to_double(F.col(u), scale).alias(t) for t, u in UNITS.items()],
+        *[F.col(u).cast(T.DoubleType()).alias(t) for t, u in UNITS.items()],
     )
 
 
-def gold_from_units(units: DataFrame, scale: int = 2) -> DataFrame:
+def gold_from_units(units: DataFrame) -> DataFrame:
     """The Gold rule: the state plus rounded averages and the running average fare.
 
     Each average is its total divided by ``total_trips`` (null fares count in
@@ -100,45 +100,69 @@ def gold_from_units(units: DataFrame, scale: int = 2) -> DataFrame:
     return units.select(
         *GOLD_KEY,
         "total_trips",
-        *[units_to_double(F.col(u), scale).alias(t) for t, u in UNITS.items()],
+        *[F.col(u).cast(T.DoubleType()).alias(t) for t, u in UNITS.items()],
         *[
-            rounded_ratio(F.col(UNITS[total]), F.col("total_trips"), scale).alias(avg)
+            rounded_ratio(F.col(UNITS[total]), F.col("total_trips")).alias(avg)
             for avg, total in AVERAGES.items()
         ],
-        rounded_ratio(
-            F.sum(fare_units).over(by_cell), F.sum("total_trips").over(by_cell), scale
-        ).alias("running_avg_fare"),
+        rounded_ratio(F.sum(fare_units).over(by_cell), F.sum("total_trips").over(by_cell)).alias("running_avg_fare"),
     ).select(*GOLD_COLUMNS)
 
 
 # Public operators in the stored (double) layout.
 
 
-def aggregate_batch(silver: DataFrame, by: Sequence[str] = (), scale: int = 2) -> DataFrame:
+def aggregate_batch(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Trips and totals per (``by``, cell, hour) as doubles: exact decimal sums."""
-    units = batch_units(silver, by, scale)
+    units = batch_units(silver, by)
     return units.select(
         *by,
         *GOLD_KEY,
         "total_trips",
-        *[units_to_double(F.col(u), scale).alias(t) for t, u in UNITS.items()],
+        *[F.col(u).cast(T.DoubleType()).alias(t) for t, u in UNITS.items()],
     )
 
 
-def merge_gold_state(existing: DataFrame | None, *batches: DataFrame, scale: int = 2) -> DataFrame:
+def merge_gold_state(existing: DataFrame | None, *batches: DataFrame) -> DataFrame:
     """New additive state from stored state and batch totals (all in the six-column layout).
 
     With no prior state the batches alone are the state; averages are never
     merged, only recomputed by ``with_averages``.
     """
-    parts = [state_units(b, scale) for b in batches]
+    parts = [state_units(b) for b in batches]
     if existing is not None:
-        parts.insert(0, state_units(existing, scale))
+        parts.insert(0, state_units(existing))
     if not parts:
         raise ValueError("nothing to merge")
-    return units_to_state(merge_units(*parts), scale)
+    return units_to_state(merge_units(*parts))
 
 
-def with_averages(state: DataFrame, scale: int = 2) -> DataFrame:
+def with_averages(state: DataFrame) -> DataFrame:
     """Gold rows (ten columns) from six-column state: averages and running average."""
-    return gold_from_units(merge_units(state_units(state, scale)), scale)
+    return gold_from_units(merge_units(state_units(state)))
+
+
+def cell_pairs(silver: DataFrame) -> DataFrame:
+    """Trips, fares and median positive duration per (pickup cell, drop-off cell).
+
+    Trips are first counted per pair and duration, which combines a busy pair's
+    rows before the shuffle.  The median is the lower middle value: the first
+    duration at which the running count reaches half of the pair's trips.
+    """
+    pair = ["start_geo_hash", "end_geo_hash"]
+    seconds = F.when(F.col("trip_duration_sec") > 0, F.col("trip_duration_sec"))
+    by_duration = (
+        silver.where(F.col("start_geo_hash").isNotNull() & F.col("end_geo_hash").isNotNull())
+        .groupBy(*pair, seconds.alias("seconds"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum(exact(F.col("Fare_Amt"))).alias("fare"))
+    )
+    timed = F.when(F.col("seconds").isNotNull(), F.col("trips")).otherwise(0)
+    within = Window.partitionBy(*pair)
+    up_to = within.orderBy(F.col("seconds").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    counted = by_duration.withColumns({"seen": F.sum(timed).over(up_to), "timed": F.sum(timed).over(within)})
+    return counted.groupBy(*pair).agg(
+        F.sum("trips").alias("total_trips"),
+        F.sum("fare").cast(T.DoubleType()).alias("total_fare"),
+        rounded_ratio(F.sum("fare"), F.sum("trips")).alias("avg_fare"),
+        F.min(F.when(F.col("seen") * 2 >= F.col("timed"), F.col("seconds"))).alias("median_duration_sec"),
+    )

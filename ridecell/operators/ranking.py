@@ -25,6 +25,8 @@ from pyspark import StorageLevel
 from ridecell.session import run_folder
 
 SPLITS = ("train", "validation", "test")
+# Rows that one task sorts and numbers: a few hundred MB of model rows.
+ROWS_PER_PARTITION = 2_000_000
 _TIE, _PART, _POS = "__tie", "__part", "__pos"
 
 
@@ -32,6 +34,11 @@ class SplitError(ValueError):
     """A split is too small, or its time bounds overlap."""
 
 
+def partitions_for(rows: int, cores: int) -> int:
+    """Partitions that keep every core busy and hold at most ``ROWS_PER_PARTITION`` rows each."""
+    return max(cores, math.ceil(rows / ROWS_PER_PARTITION))
+
+
 def global_row_number(
     df: DataFrame, order: Sequence[Column], out: str = "row_number", partitions: int | None = None
 ) -> DataFrame:
@@ -43,12 +50,11 @@ def global_row_number(
     the numbering fixed for every later action and cuts the lineage.
     """
     spark = df.sparkSession
-    # One range per core: each holds about n / cores rows, at any scale.
-    n_parts = partitions or spark.sparkContext.defaultParallelism
-    # The input is read twice (range-boundary sampling, then the shuffle); keep
-    # it for the second pass.  Ids before any shuffle are fixed by the input split.
+    # The input is read several times (count, range boundaries, shuffle); keep
+    # it for the later passes.  Ids before any shuffle are fixed by the input split.
     keyed = df.withColumn(_TIE, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        n_parts = partitions or partitions_for(keyed.count(), spark.sparkContext.defaultParallelism)
         sort = [*order, F.col(_TIE).asc()]
         ranged = keyed.repartitionByRange(n_parts, *sort).sortWithinPartitions(*sort)
         # Directly above the sort, the id counter follows the sorted order.
@@ -97,9 +103,10 @@ class SplitBounds:
         )
 
 
-def chronological_order() -> list[Column]:
-    """Pickup time, then trip id, nulls last."""
-    return [F.col("start_time").asc_nulls_last(), F.col("trip_id").asc_nulls_last()]
+def chronological_order(columns: Sequence[str]) -> list[Column]:
+    """Pickup time, then trip id, nulls last; without trip ids, then the points and passengers."""
+    ties = ["trip_id"] if "trip_id" in columns else ["Start_Lat", "Start_Lon", "End_Lat", "End_Lon", "Passenger_Count"]
+    return [F.col(c).asc_nulls_last() for c in ["start_time", *ties]]
 
 
 def chronological_split(
@@ -110,7 +117,7 @@ def chronological_split(
     Fails on fewer than 3 rows.  The numbered rows are a written table, so the
     several actions of a training run read them back instead of ranking again.
     """
-    numbered = global_row_number(df, chronological_order(), partitions=partitions)
+    numbered = global_row_number(df, chronological_order(df.columns), partitions=partitions)
     n = numbered.count()
     bounds = SplitBounds.of(n, train, validation)
     return numbered.withColumn("split", bounds.label(F.col("row_number"))), bounds

@@ -38,3 +38,19 @@ def to_silver(bronze: DataFrame, grid: HexGrid = DEFAULT_GRID, carry: Sequence[s
 
 def with_pickup_hour(silver: DataFrame) -> DataFrame:
     return silver.withColumn("pickup_hour", F.hour("start_time"))
+
+
+def distinct_trips(silver: DataFrame) -> DataFrame:
+    """One row per trip id, with ``deliveries`` (its rows) and ``files`` (its distinct batch files).
+
+    A trip id is a hash of the values Silver rows derive from, so any of its
+    rows stands for all.  Rows are counted per trip and file before trips meet.
+    """
+    rest = [c for c in SILVER_COLUMNS if c != "trip_id"]
+    per_file = silver.groupBy("trip_id", "batch_file").agg(
+        F.first(F.struct(*rest)).alias("trip"), F.count(F.lit(1)).alias("deliveries")
+    )
+    trips = per_file.groupBy("trip_id").agg(
+        F.first("trip").alias("trip"), F.sum("deliveries").alias("deliveries"), F.count("batch_file").alias("files")
+    )
+    return trips.select("trip_id", "trip.*", "deliveries", "files")

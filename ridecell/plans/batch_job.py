@@ -23,7 +23,7 @@ from ridecell.functions.geo import DEFAULT_GRID, HexGrid
 from ridecell.operators import gold
 from ridecell.operators.silver import to_silver
 from ridecell.session import shared_root, use_utc
-from ridecell.sources.bronze import landed_batches
+from ridecell.sources.bronze import by_batch_file, landed_batches
 from ridecell.sources.gold_store import GoldStore
 from ridecell.sources.silver_store import append_silver
 
@@ -125,17 +125,18 @@ def apply_landed_batches(
 ) -> DataFrame:
     """Apply every landed, not yet applied batch file once, in landing order; return final Gold.
 
-    ``bronze`` holds the raw rows with their ``batch_file``; each batch reads
-    only its own rows through a pushed-down filter.  Gold is committed after
+    ``bronze`` holds the raw rows with their ``batch_file``.  It is read once and
+    laid out by batch file, so that each batch reads only its own files.  Gold is committed after
     each batch (or after each group of ``group_size`` files), so a stop at
     any point resumes with the next unapplied batch.  Re-landed names and
     empty files change nothing.
     """
     todo = list(batches) if batches is not None else pending_batches(spark, landing_log, paths)
-    if group_size > 1:
-        for i in range(0, len(todo), group_size):
-            process_file_group(spark, bronze, paths, list(dict.fromkeys(todo[i : i + group_size])), grid)
-        return paths.gold_store(spark).read_gold()
-    for name in todo:
-        process_batch(spark, bronze.where(F.col("batch_file") == F.lit(name)), paths, name, grid)
+    with by_batch_file(bronze.where(F.col("batch_file").isin(todo))) as files:
+        if group_size > 1:
+            for i in range(0, len(todo), group_size):
+                process_file_group(spark, files, paths, list(dict.fromkeys(todo[i : i + group_size])), grid)
+        else:
+            for name in todo:
+                process_batch(spark, files.where(F.col("batch_file") == F.lit(name)), paths, name, grid)
     return paths.gold_store(spark).read_gold()

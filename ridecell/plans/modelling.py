@@ -29,7 +29,7 @@ from ridecell.operators.ranking import chronological_split as split_rows
 from ridecell.operators.ranking import split_audit as audit_of
 from ridecell.operators.silver import to_silver
 from ridecell.plans import sqlparts as q
-from ridecell.plans.training import METRIC_KEYS, build_pipeline, evaluate, fit_layout, predict, train
+from ridecell.plans.training import METRIC_KEYS, build_pipeline, evaluate, fit_layout, predict, select_model, train
 from ridecell.schemas import FEATURE_COLUMNS
 from ridecell.session import run_folder, shared_root, use_utc
 from ridecell.sources.models import default_run_id, latest_run, load_model, read_run_metadata
@@ -331,6 +331,37 @@ def predict_pending_durations(spark: SparkSession, tables: str) -> DataFrame:
     return _predict_pending(spark, tables, "duration")
 
 
+SCORED_TRIP_COLUMNS = [
+    "trip_id", "start_time", "end_time", "Passenger_Count", "Start_Lat", "Start_Lon", "End_Lat", "End_Lon",
+    "haversine_miles", "Fare_Amt", "pickup_year", "pickup_month", "pickup_hour", "day_of_week", "is_weekend",
+    "is_rush_hour", "prediction",
+]
+
+
+def score_labelled_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Fare predictions for past trips, each beside its known fare and drop-off time."""
+    path = saved_model(spark, tables, "fare")
+    scored = predict(spark, _silver(spark, tables), path, "fare", run_folder(spark, "scored_trips"))
+    return scored.select(*SCORED_TRIP_COLUMNS)
+
+
+def train_without_trip_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Fare model trained on trips without ids, with the split and prediction of every prepared row."""
+    run_id = _run_id("gbt")
+    root = f"{models_root(spark, tables)}/without_ids"
+    run = train(spark, _silver(spark, tables).drop("trip_id"), "fare", root, run_id=run_id, input_path=tables.rstrip("/"))
+    return run.model.transform(run.split).select(
+        "row_number", "split", "start_time", "Start_Lat", "Start_Lon", "End_Lat", "End_Lon", "Passenger_Count", "prediction"
+    )
+
+
+def select_fare_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Validation and test error of the three fare models; the one with the lowest validation error is saved."""
+    runs = select_model(spark, _silver(spark, tables), "fare", f"{models_root(spark, tables)}/selected", _run_id("best"))
+    schema = "algorithm string, validation_rmse double, test_rmse double, chosen boolean"
+    return spark.createDataFrame(runs, schema)
+
+
 def reload_saved_model(spark: SparkSession, tables: str) -> DataFrame:
     """Predictions of a freshly fitted and of the same model reloaded from storage, on the test rows."""
     run = _train(spark, tables, "fare", "gbt")

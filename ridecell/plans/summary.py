@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecell.operators import gold
-from ridecell.operators.silver import to_silver
+from ridecell.operators.silver import distinct_trips, to_silver
 from ridecell.plans import sqlparts as q
 from ridecell.session import use_utc
 from ridecell.sources.gold_store import read_state
@@ -91,3 +91,30 @@ NORMALISED_GOLD_CTE = f"""{q.STATE_UNITS_CTE}, {q.merged_cte('state', ['state_un
 gold AS ({q.gold_select('state')})"""
 
 NORMALISED_GOLD_STATE_SQL = f"WITH {NORMALISED_GOLD_CTE} SELECT * FROM gold"
+
+
+def cell_to_cell_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """For each (pickup cell, drop-off cell): trips, exact fare total, average fare and median duration."""
+    return gold.cell_pairs(_silver(spark, tables))
+
+
+CELL_TO_CELL_TRIPS_SQL = f"""
+WITH {q.SILVER_CTE},
+pairs AS (
+  SELECT start_geo_hash, end_geo_hash, count(*) AS total_trips, CAST(sum({q.cents('Fare_Amt')}) AS BIGINT) AS fare_c,
+         list_sort(list(trip_duration_sec) FILTER (trip_duration_sec > 0)) AS durations
+  FROM silver WHERE start_geo_hash IS NOT NULL AND end_geo_hash IS NOT NULL GROUP BY ALL)
+SELECT start_geo_hash, end_geo_hash, total_trips, fare_c / 100.0 AS total_fare,
+       {q.ratio('fare_c', 'total_trips')} AS avg_fare, durations[(len(durations) + 1) // 2] AS median_duration_sec
+FROM pairs"""
+
+
+def deduplicated_silver(spark: SparkSession, tables: str) -> DataFrame:
+    """Each trip once, with the number of its deliveries and of the batch files they came in."""
+    return distinct_trips(_silver(spark, tables, carry=("batch_file",)))
+
+
+DEDUPLICATED_SILVER_SQL = f"""
+WITH {q.SILVER_CTE}
+SELECT {q.SILVER_SELECT}, count(*) AS deliveries, count(DISTINCT batch_file) AS files
+FROM silver GROUP BY ALL"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ridecell.operators.features import assembler, label_column, prepare_rows
 from ridecell.operators.metrics import label_mean, metric_set
-from ridecell.operators.ranking import SplitBounds, chronological_split, split_audit
+from ridecell.operators.ranking import SplitBounds, chronological_split, partitions_for, split_audit
 from ridecell.schemas import FEATURE_COLUMNS, POST_TRIP_COLUMNS, PREDICTION_COLUMNS
 from ridecell.sources.models import (
     check_model_target,
@@ -97,10 +97,10 @@ def fit_layout(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     Tree ensembles subsample per partition, so the same rows must arrive in
     the same partitions and order for a refit with the same seed to repeat
     its predictions; range-partition boundaries, being sampled, do not
-    guarantee that, a hash of the row number plus a sort does.  One partition
-    per core keeps every iteration's tasks few and evenly sized.
+    guarantee that, a hash of the row number plus a sort does.  Partitions are
+    as many as the cores, or more when the rows need them.
     """
-    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    n = partitions or partitions_for(rows.count(), rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(n, "row_number").sortWithinPartitions("row_number")
 
 
@@ -180,6 +180,28 @@ def train(
     return TrainingRun(run_id, path, model, split, bounds, mean, metrics, record)
 
 
+def select_model(
+    spark: SparkSession, silver: DataFrame, target: str, models_root: str, run_id: str
+) -> list[tuple[str, float, float, bool]]:
+    """Train every algorithm and keep the one with the lowest validation error.
+
+    Each candidate is saved as ``<run_id>_<algorithm>`` below ``candidates``; the
+    chosen one's model and run record are saved again as ``run_id``.  Returns
+    (algorithm, validation RMSE, test RMSE, chosen) per candidate.
+    """
+    runs = {
+        name: train(spark, silver, target, f"{models_root}/candidates", name, f"{run_id}_{name}")
+        for name in DEFAULT_PARAMS
+    }
+    best = min(runs, key=lambda name: runs[name].metrics["validation"]["rmse"])
+    path = model_path(models_root, target, run_id)
+    save_model(runs[best].model, path, False)
+    write_run_metadata(spark, path, {**runs[best].record, "run_id": run_id, "model_path": path}, False)
+    return [
+        (name, run.metrics["validation"]["rmse"], run.metrics["test"]["rmse"], name == best) for name, run in runs.items()
+    ]
+
+
 def evaluate(spark: SparkSession, silver: DataFrame, path: str, target: str, min_rows: int = 100) -> dict:
     """Score every prepared labelled row with a saved model (no split) and measure it."""
     check_model_target(spark, path, target)
@@ -199,13 +221,16 @@ def predict(
     overwrite: bool = False,
     by_month: bool = False,
 ) -> DataFrame:
-    """Score unlabelled trips with a saved model and write the predictions; returns them read back."""
+    """Score trips with a saved model and write the predictions; returns them read back.
+
+    Known fares, durations and drop-off times stay beside the predictions.
+    """
     check_model_target(spark, path, target)
     prepared = prepare_rows(trips, None)
     if prepared.isEmpty():
         raise ValueError("no trip survives preparation")
     scored = load_model(path).transform(prepared)
-    write_predictions(scored, output, None, overwrite, by_month)
+    write_predictions(scored, output, overwrite, by_month)
     written = spark.read.parquet(output)
     order = [c for c in PREDICTION_COLUMNS if c in written.columns]
     return written.select(*order, "prediction")

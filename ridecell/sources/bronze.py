@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecell.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
+from ridecell.session import run_folder
+from ridecell.sources.fs import delete_tree
 
 # A landed name is a batch file when it ends in .parquet and is neither hidden
 # ('.' prefix, e.g. checksum files) nor a marker ('_' prefix, e.g. _SUCCESS).
@@ -35,6 +40,22 @@ def read_bronze(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.schema(BRONZE_SCHEMA).parquet(pattern).select(*BRONZE_COLUMNS)
 
 
+@contextmanager
+def by_batch_file(bronze: DataFrame) -> Iterator[DataFrame]:
+    """``bronze`` written once with a folder for each batch file, for jobs that take it batch by batch.
+
+    A filter on ``batch_file`` then opens that batch's files only.  The copy
+    lies below the session's shared root and is deleted at the end.
+    """
+    spark = bronze.sparkSession
+    path = run_folder(spark, "bronze_by_file")
+    bronze.repartition("batch_file").write.partitionBy("batch_file").parquet(path)
+    try:
+        yield spark.read.schema(bronze.schema).parquet(path)
+    finally:
+        delete_tree(spark, path)
+
+
 def landed_batches(landing_log: DataFrame) -> DataFrame:
     """One row per batch file name of the landing log, at its first landing.
 

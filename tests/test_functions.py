@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from ridecell.functions.geo import DEFAULT_GRID, trip_miles
-from ridecell.functions.numbers import rounded_ratio, to_units
+from ridecell.functions.numbers import exact, rounded_ratio
 from ridecell.functions.times import parse_wallclock
 from ridecell.operators.enrich import with_calendar, with_trip_id
 from ridecell.operators.features import RUSH_HOURS, with_time_features
@@ -87,11 +87,13 @@ def test_nonfinite_coordinates_give_null_cells(spark):
     assert got[:3] == [None, None, None] and got[3] is not None
 
 
-def test_exact_units_and_half_up_ratio(spark):
-    df = spark.createDataFrame([(2.675, 1), (-0.015, 1), (10.0, 3), (None, 2), (NAN, 1)], "x double, n long")
-    got = df.select(to_units(F.col("x")).alias("u"), rounded_ratio(to_units(F.col("x")), F.col("n")).alias("r")).collect()
-    assert [r.u for r in got] == [268, -2, 1000, None, None]
-    assert [r.r for r in got] == [2.68, -0.02, 3.33, None, None]
+def test_exact_values_and_half_up_ratio(spark):
+    df = spark.createDataFrame(
+        [(2.675, 1), (-0.015, 1), (10.0, 3), (None, 2), (NAN, 1), (float("inf"), 1), (1e17, 1), (1e300, 1)], "x double, n long"
+    )
+    got = df.select(exact(F.col("x")).alias("u"), rounded_ratio(exact(F.col("x")), F.col("n")).alias("r")).collect()
+    assert [None if r.u is None else float(r.u) for r in got] == [2.675, -0.015, 10.0, None, None, None, 1e17, 1e20]
+    assert [r.r for r in got] == [2.68, -0.02, 3.33, None, None, None, 1e17, 1e20]
 
 
 def test_quality_filters_on_odd_rows(spark):

@@ -40,6 +40,20 @@ def test_merge_and_running_averages_by_hand(spark):
     ]
 
 
+def test_sums_keep_every_decimal_and_survive_large_values(spark):
+    # Made-up fares: eighths of a dollar, and one that no meter would show.
+    rows = gold.aggregate_batch(_silver_rows(spark, [(8, 0.125)] * 4 + [(9, 1e17), (9, 1.5)])).orderBy("pickup_hour")
+    assert [r.total_fare for r in rows.collect()] == [0.5, 1e17]
+    merged = gold.merge_gold_state(rows, rows).orderBy("pickup_hour").first()
+    assert (merged.total_trips, merged.total_fare) == (8, 1.0)
+
+
+def test_exploratory_average_rounds_only_the_mean(spark):
+    rows = _silver_rows(spark, [(8, 0.125), (8, 0.125), (8, 0.124)])
+    rows = rows.withColumn("h3_index", F.col("start_geo_hash")).withColumn("pickup_hour", F.hour("start_time"))
+    assert hotspot_summary(rows).first().avg_fare == 0.12
+
+
 def test_exploratory_averages_by_hand(spark):
     rows = _silver_rows(spark, [(8, 10.0), (8, 20.0), (8, 30.0), (9, 100.0), (11, 10.0), (11, None)])
     rows = rows.withColumn("h3_index", F.col("start_geo_hash")).withColumn("pickup_hour", F.hour("start_time"))

@@ -21,5 +21,5 @@ def _half_up(c: int, n: int) -> float:
 @given(st.lists(st.tuples(st.integers(-10**12, 10**12), st.integers(1, 10**6)), min_size=1, max_size=40))
 def test_rounded_ratio_matches_fractions(spark, pairs):
     df = spark.createDataFrame(pairs, "c long, n long")
-    got = [r[0] for r in df.select(rounded_ratio(F.col("c"), F.col("n"))).collect()]
+    got = [r[0] for r in df.select(rounded_ratio(F.col("c").cast("decimal(18,0)") / 100, F.col("n"))).collect()]
     assert got == [_half_up(c, n) for c, n in pairs]
