@@ -119,6 +119,12 @@ def vote(docs: DataFrame, voters: Voters | None, neighbours: int = 15, sharpness
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id bigint, score double")
 
 
+def chosen_labels(docs: DataFrame, labels: DataFrame, most: int = 4096) -> DataFrame:
+    """At most ``most`` rows (doc_id, label) of documents, chosen by a hash of doc_id; no text is read."""
+    known = labels.where(F.col("label").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
+    return known.select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most)
+
+
 def held_out(doc_id: Column) -> Column:
     """A quarter of the documents, never learned from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
@@ -128,6 +134,7 @@ def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.7) ->
     """Score every document for quality with voters from the labelled documents outside the held-out quarter."""
     docs = documents(spark, folder).select("doc_id", "text")
     labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
-    voters = fit_voters(docs.join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id"))
+    chosen = chosen_labels(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    voters = fit_voters(docs.join(F.broadcast(chosen), "doc_id"))  # few labels go to the texts, which stay in place
     scores = vote(docs, voters).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
