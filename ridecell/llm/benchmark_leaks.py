@@ -1,15 +1,13 @@
 """Finds benchmark items inside documents, also with some words changed.
 
-Words are compared without case and punctuation.  A document window as long as
-an item is embedded by a random walk that repeats or passes each word; two
-sequences a few edits apart then differ in few places of the embedding, so
-samples of these places agree.  Windows that agree with an item in one of many
-samples are checked by their exact edit distance.
+Words are compared without case and punctuation.  The allowed edits leave some
+short run of an item's words whole, so only stretches around such runs can hold
+the item.  Those that also have enough of the item's words are checked by their
+exact edit distance.  Neither step loses an item, whatever its length.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecell.llm.words import mix, split_words, text_bytes, window_hashes
+from ridecell.llm.words import split_words, text_bytes, window_hashes
 from ridecell.llm.work import documents, pieces
 from ridecell.sources.tables import read_table
 
@@ -28,9 +26,8 @@ _FOLD[:128] = 32
 _FOLD[48:58] = np.arange(48, 58)
 _FOLD[65:91] = _FOLD[97:123] = np.arange(97, 123)
 
-_WALKS = 6
-_SAMPLED = 4  # places of the embedding in one sample
-_STEP = 0x9E3779B97F4A7C15
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+_COMPARED = 1 << 19  # words of stretches compared at a time
 
 
 def folded_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +42,7 @@ def folded_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Items:
-    """A block of benchmark items, indexed by their short word runs and embedding samples."""
+    """A block of benchmark items, indexed by their short word runs."""
 
     ids: list[int]
     words: list[np.ndarray]
@@ -54,10 +51,9 @@ class Items:
     runs: np.ndarray  # sorted hashes of all runs
     at: np.ndarray  # (item, place) of each
     maybe: np.ndarray  # flags by the low bits of the runs' hashes
-    samples: np.ndarray
 
 
-def index_items(rows: list[tuple[int, str]], distance: float, least_words: int, recall: float) -> Items | None:
+def index_items(rows: list[tuple[int, str]], distance: float, least_words: int) -> Items | None:
     """Index items of at least ``least_words`` words (none: no index)."""
     hashes, first = folded_words(pa.array([text for _, text in rows], pa.string()))
     kept = [(row[0], hashes[a:b]) for row, a, b in zip(rows, first, first[1:]) if b - a >= least_words]
@@ -74,7 +70,7 @@ def index_items(rows: list[tuple[int, str]], distance: float, least_words: int,
     order = np.argsort(runs, kind="stable")
     maybe = np.zeros(1 << 20, bool)
     maybe[runs & np.uint64((1 << 20) - 1)] = True
-    return Items(list(ids), list(words), edits, seed, runs[order], at[order], maybe, _samples(_padded(np.concatenate(words), np.cumsum(sizes) - sizes, sizes), sizes, recall))
+    return Items(list(ids), list(words), edits, seed, runs[order], at[order], maybe)
 
 
 def _padded(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -84,29 +80,21 @@ def _padded(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndar
     return np.where(column < sizes[:, None], rows, np.uint64(0))
 
 
-def _samples(padded: np.ndarray, sizes: np.ndarray, recall: float) -> np.ndarray:
-    """Keys of each word sequence: samples of its random-walk embeddings.
-
-    Enough samples are taken that one agrees with probability ``recall`` where
-    half of the places differ.
-    """
-    count = math.ceil(math.log(1 - recall) / math.log(1 - 0.5**_SAMPLED) / _WALKS)
-    keys, rows, steps = [], np.arange(len(sizes)), math.ceil(1.5 * int(sizes.max(initial=1)))
-    for walk in range(_WALKS):
-        rng = np.random.default_rng(walk)
-        # the walk passes half a word a step; places are spread over three quarters of each sequence
-        places = rng.random((count, _SAMPLED))
-        seen = np.zeros((steps, len(sizes)), np.uint64)
-        at = np.zeros(len(sizes), np.int64)
-        for step in range(steps):
-            seen[step] = padded[rows, np.minimum(at, sizes)]
-            at += (mix(seen[step] + np.uint64((walk * 100003 + step) * _STEP % 2**64)) & np.uint64(1)).astype(np.int64)
-        for sample in places:
-            key = np.full(len(sizes), len(keys), np.uint64)
-            for share in sample:
-                key = mix(key * np.uint64(0xD6E8FEB86659FD93) + seen[(share * 1.5 * sizes).astype(np.int64), rows])
-            keys.append(key)
-    return np.stack(keys, axis=1)
+def _enough_words(items: Items, item: np.ndarray, words: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Whether words[low:high] has as many of the item's words as the allowed edits leave, for each candidate."""
+    all_sizes = np.array([len(x) for x in items.words])
+    flat, begin = np.concatenate(items.words), np.cumsum(all_sizes) - all_sizes
+    enough, step = np.zeros(len(item), bool), max(1, _COMPARED // int((high - low).max(initial=1)))
+    for at in range(0, len(item), step):
+        part = slice(at, at + step)
+        sizes = all_sizes[item[part]]
+        # words of different candidates get different keys
+        own = np.arange(len(sizes), dtype=np.uint64)[:, None] * _STEP
+        wanted = _padded(flat, begin[item[part]], sizes) + own
+        found = np.isin(wanted, _padded(words, low[part], high[part] - low[part]) + own)
+        found &= np.arange(found.shape[1]) < sizes[:, None]
+        enough[part] = found.sum(1) >= sizes - items.edits[item[part]]
+    return enough
 
 
 def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -119,7 +107,7 @@ def edit_distance(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return int(row.min()), int(row.argmin())
 
 
-def _matches(items: Items, words: np.ndarray, first: np.ndarray, recall: float) -> dict[tuple[int, int], tuple[int, int]]:
+def _matches(items: Items, words: np.ndarray, first: np.ndarray) -> dict[tuple[int, int], tuple[int, int]]:
     """(text, item) of every item that a text has, with its edits and last word."""
     runs = window_hashes(words, items.seed)
     near = np.flatnonzero(items.maybe[runs & np.uint64((1 << 20) - 1)])
@@ -136,8 +124,9 @@ def _matches(items: Items, words: np.ndarray, first: np.ndarray, recall: float)
     if not len(text):
         return best
     sizes = np.array([len(x) for x in items.words])[item]
-    padded = _padded(words, starts, np.minimum(sizes, first[text + 1] - starts))
-    agree = (_samples(padded, sizes, recall) == items.samples[item]).any(1)
+    low = np.maximum(first[text], starts - items.edits[item])
+    high = np.minimum(first[text + 1], starts + sizes + items.edits[item])
+    agree = _enough_words(items, item, words, low, high)
     for t, i, start in zip(text[agree].tolist(), item[agree].tolist(), starts[agree].tolist()):
         if best.get((t, i), (1, 0))[0] == 0:
             continue
@@ -149,7 +138,7 @@ def _matches(items: Items, words: np.ndarray, first: np.ndarray, recall: float)
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, distance: float = 0.2, least_words: int = 8, recall: float = 0.99, block: int = 20_000
+    docs: DataFrame, items: DataFrame, distance: float = 0.2, least_words: int = 8, block: int = 20_000
 ) -> DataFrame:
     """doc_id, item_id, edits and last_word for each benchmark item (item_id, text) that a document contains.
 
@@ -163,7 +152,7 @@ def find_leaks(
     found = docs.sparkSession.createDataFrame([], schema)
     for number in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number).where("text IS NOT NULL")
-        index = index_items([(x.item_id, x.text) for x in part.select("item_id", "text").collect()], distance, least_words, recall)
+        index = index_items([(x.item_id, x.text) for x in part.select("item_id", "text").collect()], distance, least_words)
         if index is None:
             continue
         shared = docs.sparkSession.sparkContext.broadcast(index)
@@ -172,7 +161,7 @@ def find_leaks(
             items = shared.value
             for batch in pieces(batches, "text"):
                 hashes, first = folded_words(batch.column("text"))
-                ids, found = batch.column("doc_id").to_pylist(), _matches(items, hashes, first, recall)
+                ids, found = batch.column("doc_id").to_pylist(), _matches(items, hashes, first)
                 rows = [
                     {"doc_id": ids[t], "item_id": items.ids[i], "edits": edits, "last_word": stop}
                     for (t, i), (edits, stop) in found.items()

@@ -50,3 +50,17 @@ def test_planted_items_are_found_and_others_left_alone(spark):
     found = {(row.doc_id, row.item_id): row.edits for row in find_leaks(frame(spark, docs), table).collect()}
     assert found == {(1, 0): 0, (2, 3): 2, (3, 5): 0}
     assert find_leaks(frame(spark, docs), table.limit(0)).count() == 0
+
+
+def test_items_of_any_length_are_found_at_the_edit_limit(spark):
+    # made up for the test: items of 50 to 300 words, a fifth of them replaced
+    rng = np.random.default_rng(11)
+    items, docs = [], []
+    for i, size in enumerate([50, 100, 200, 300] * 15):
+        words = [f"w{x}" for x in rng.integers(0, 3000, size)]
+        items.append((i, " ".join(words)))
+        for place in rng.choice(size, size // 5, replace=False):
+            words[place] = "changed"
+        docs.append((i, f"{prose(i, 40)} {' '.join(words)} {prose(i + 100, 40)}", ""))
+    found = find_leaks(frame(spark, docs), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((row.doc_id, row.item_id) for row in found) == [(i, i) for i in range(60)]
