@@ -7,11 +7,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridecell.llm.bag_minhash import band_keys, shingles, signatures
-from ridecell.llm.words import split_words, text_bytes
+from ridecell.llm.words import mix, split_words, text_bytes
 from ridecell.llm.work import Workspace, documents, pieces
 
 
@@ -24,9 +24,9 @@ def near_duplicates(
     ``width`` words, repeats counted, is at least ``similarity``; classes are
     the connected texts.  ``links`` counts the texts it was found to match.
     Candidates share a band of ``rows`` signature registers (a pair at 0.8
-    does with probability 0.99998), and each is checked on the whole texts.
-    In a band, texts are compared with one leader, another one in every band,
-    so a group of thousands costs as many comparisons, not their square.
+    does with probability 0.99998).  Every such pair is checked on the whole
+    texts, unless other links already put both in one class, so a group of
+    thousands that resemble one text costs as many comparisons, not their square.
 
     Equal texts are one text.  Null texts and texts without a word are alone in
     their class.  Rows of equal doc_id and text give one row.
@@ -43,21 +43,15 @@ def near_duplicates(
             copies = [hashlib.blake2b(data[a:b], digest_size=16).digest() for a, b in zip(offsets, offsets[1:])]
             some = np.diff(words.first) > 0
             keys = pa.array([row if has else None for row, has in zip(keys, some)], pa.list_(pa.int64()))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(copies), keys], ["doc_id", "copy", "bands"])
+            sizes = pa.array(np.bincount(owner, minlength=batch.num_rows))
+            yield pa.record_batch([batch.column("doc_id"), pa.array(copies), keys, sizes], ["doc_id", "copy", "bands", "size"])
 
-    signed = work.save(texts.mapInArrow(sign, "doc_id bigint, copy binary, bands array<bigint>"), "signed")
-    worded = signed.where("bands IS NOT NULL")
-    distinct = work.save(worded.groupBy("copy").agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("first")), "distinct")
+    signed = work.save(texts.mapInArrow(sign, "doc_id bigint, copy binary, bands array<bigint>, size bigint"), "signed")
+    worded = signed.where("bands IS NOT NULL").groupBy("copy")
+    distinct = worded.agg(F.min_by("bands", "doc_id").alias("bands"), F.min("size").alias("size"), F.min("doc_id").alias("first"))
+    distinct = work.save(distinct, "distinct")
 
-    members = distinct.select("first", F.posexplode("bands").alias("band", "key"))
-    turn = F.struct(F.xxhash64("first", "band").alias("turn"), "first")
-    leaders = members.groupBy("band", "key").agg(F.count("*").alias("size"), F.min(turn)["first"].alias("leader"))
-    leaders = work.save(leaders.where("size > 1").drop("size"), "leaders")
-    pairs = members.join(leaders, ["band", "key"]).where("first != leader")
-    ordered = pairs.select(F.least("first", "leader").alias("a"), F.greatest("first", "leader").alias("b"))
-    edges = work.save(_similar(work.save(ordered.distinct(), "pairs"), texts, similarity, width), "edges")
-
-    classes = components(edges, work)
+    edges, classes = _linked(distinct, texts, similarity, width, work)
     counts = edges.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("links"))
     firsts = distinct.select("copy", "first").join(classes.withColumnRenamed("node", "first"), "first", "left").join(counts, "first", "left")
     groups = work.save(firsts.select("copy", F.coalesce("class", "first").alias("class"), "links"), "groups")
@@ -65,10 +59,89 @@ def near_duplicates(
         "doc_id", F.coalesce("class", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links")
     )
     result = work.save(found.distinct(), "classes")
-    work.drop("signed", "distinct", "leaders", "pairs", "edges", "groups")
+    work.drop("signed", "distinct", "groups")
     return result
 
 
+def _linked(distinct: DataFrame, texts: DataFrame, similarity: float, width: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) and classes (node, class) of distinct texts (first, size, bands).
+
+    In each round, every band that still has texts of several classes elects
+    leaders, which are compared with its texts of other classes and then leave
+    it.  Texts that share most with others lead first, as they link most.
+    After the first round, the texts left over meet by their rarest shingles
+    instead (``_rare_runs``), so texts that only share a common passage are not
+    compared.  The number of leaders grows, so that large groups take few rounds.
+    """
+    members = distinct.select("first", "size", F.posexplode("bands").alias("band", "key"))
+    crowds = members.groupBy("band", "key").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    members = work.save(members.join(crowds, ["band", "key"]), "crowds")
+    standing = members.groupBy("first").agg(F.sum("crowd").alias("standing"))
+    members = members.drop("crowd").join(standing, "first").withColumn("class", F.col("first"))
+    edges = work.spark.createDataFrame([], "a bigint, b bigint")
+    checked, classes, number, seats = edges, edges.toDF("node", "class"), 0, 1
+    while True:
+        mixed = members.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+        members = work.save(members.join(mixed.select("band", "key"), ["band", "key"]), f"members{number}")
+        if not members.head(1):
+            return edges, classes
+        if number == 1:
+            members, number = _rare_runs(members, texts, similarity, width, work), 2
+            continue
+        seat = F.pmod(F.xxhash64("first", F.lit(number)), F.lit(seats)).alias("seat")
+        leader = F.max(F.struct("standing", "first", "size", "class")).alias("leader")
+        leaders = work.save(members.groupBy("band", "key", seat).agg(leader).drop("seat"), f"leaders{number}")
+        # bags of too different sizes can't be similar enough
+        others = members.join(leaders, ["band", "key"]).where(F.col("class") != F.col("leader.class"))
+        others = others.where(F.least("size", "leader.size") / F.greatest("size", "leader.size") >= similarity)
+        pairs = others.select(F.least("first", "leader.first").alias("a"), F.greatest("first", "leader.first").alias("b")).distinct()
+        pairs = pairs.join(checked, ["a", "b"], "left_anti")
+        if number:  # rare shingles also bring texts together that share no band
+            one, other = distinct.select(F.col("first").alias("a"), F.col("bands").alias("x")), distinct.select(F.col("first").alias("b"), F.col("bands").alias("y"))
+            pairs = pairs.join(one, "a").join(other, "b").where(F.arrays_overlap("x", "y")).select("a", "b")
+        pairs = work.save(pairs, f"pairs{number}")
+        found = work.save(_similar(pairs, texts, similarity, width), f"edges{number}")
+        checked, edges = checked.union(pairs), edges.union(found)
+        members = members.join(leaders.select("band", "key", "leader.first"), ["band", "key", "first"], "left_anti")
+        if found.head(1):
+            classes = components(edges, work, f"classes{number}")
+            known = classes.withColumnRenamed("node", "first").withColumnRenamed("class", "now")
+            members = members.join(known, "first", "left").withColumn("class", F.coalesce("now", "class")).drop("now")
+        number, seats = number + 1, seats * 8 if number else 1
+
+
+def _rare_runs(members: DataFrame, texts: DataFrame, similarity: float, width: int, work: Workspace) -> DataFrame:
+    """The members' texts, grouped by the shingles of which similar texts must share one.
+
+    Texts with ``n`` shingles that are similar enough have at least
+    ``similarity * n`` in common.  So in any order of all shingles they share one
+    of their first ``n - similarity * n + 1``; rare ones come first here.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            words = split_words(*text_bytes(batch.column("text")))
+            owner, runs = shingles(words.hashes(), words.first, width)
+            order = np.lexsort((runs, owner))
+            owner, runs = owner[order], runs[order]
+            new = np.ones(len(runs), bool)
+            new[1:] = (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])
+            # repeats in a text are shingles of their own
+            repeat = np.arange(len(runs)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+            keys = mix(runs + repeat.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(owner)), pa.array(keys)], ["first", "key"])
+
+    left = work.save(members.select("first", "size", "standing", "class").distinct(), "left")
+    known = texts.join(left.select(F.col("first").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
+    runs = work.save(known.select("doc_id", "text").mapInArrow(number, "first bigint, key bigint"), "runs")
+    common = runs.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
+    shared = runs.join(common, "key").join(left, "first")
+    own = Window.partitionBy("first")
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("texts", "key"))
+    shared = shared.withColumn("place", place).where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1)
+    return shared.select(F.lit(-1).alias("band"), "key", "first", "size", "standing", "class")
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float, width: int) -> DataFrame:
     """The pairs (a, b) of doc_ids whose whole texts are similar enough."""
 
@@ -107,25 +180,26 @@ def weighted_jaccard(x: np.ndarray, y: np.ndarray) -> float:
     return float(np.minimum(a, b).sum() / np.maximum(a, b).sum())
 
 
-def components(edges: DataFrame, work: Workspace) -> DataFrame:
+def components(edges: DataFrame, work: Workspace, name: str) -> DataFrame:
     """(node, class): the smallest node each node of the edges (a, b) is connected with.
 
     Labels spread to neighbours and then jump to their own label's label, so
-    long chains take few rounds.  Each round is written to the shared folder.
+    long chains take few rounds.  Each round is written to the shared folder,
+    as a table whose name begins with ``name``.
     """
-    both = work.save(edges.union(edges.select("b", "a")).toDF("node", "near").distinct(), "both")
+    both = work.save(edges.union(edges.select("b", "a")).toDF("node", "near").distinct(), f"{name}-both")
     labels, count, changed = both.groupBy("node").agg(F.least("node", F.min("near")).alias("class")), 0, True
-    labels = work.save(labels, "labels0")
+    labels = work.save(labels, f"{name}-0")
     while changed:
         near = both.join(labels.toDF("near", "class"), "near").groupBy("node").agg(F.min("class").alias("least"))
         step = labels.join(near, "node").withColumn("least", F.least("least", "class"))
         target = labels.toDF("least", "further")
         step = step.join(target, "least", "left").select("node", F.col("class").alias("old"), F.least("least", "further").alias("class"))
-        step = work.save(step, f"labels{count + 1}")
+        step = work.save(step, f"{name}-{count + 1}")
         changed = bool(step.where("old != class").head(1))
-        work.drop(f"labels{count}")
+        work.drop(f"{name}-{count}")
         labels, count = step.drop("old"), count + 1
-    work.drop("both")
+    work.drop(f"{name}-both")
     return labels
 
 

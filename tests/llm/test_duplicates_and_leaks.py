@@ -39,6 +39,19 @@ def test_classes_equal_brute_force(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_copies_that_resemble_only_their_original_join_its_class(spark):
+    # made up for the test: 300 copies at about 0.82 of one text, and mostly below 0.8 to each other
+    original = [f"w{i}" for i in range(300)]
+    rng = np.random.default_rng(5)
+    rows = [(0, " ".join(original), "")]
+    for doc_id in range(1, 301):
+        words = list(original)
+        for place in rng.choice(50, 6, replace=False) * 6:
+            words[place] = f"new{doc_id}"
+        rows.append((doc_id, " ".join(words), ""))
+    assert {row.class_id for row in near_duplicates(frame(spark, rows)).collect()} == {0}
+
+
 def test_planted_items_are_found_and_others_left_alone(spark):
     items = [(i, prose(500 + i, 25 + i)) for i in range(6)] + [(90, None), (91, ""), (92, "the of a")]
     changed = items[3][1].split(" ")
