@@ -85,9 +85,13 @@ def revealing_words(docs: DataFrame, work: Workspace, support: int = 3, bits: fl
     after = F.regexp_replace(F.substring("text", F.col("span.end") + 1, F.lit(_NEAR)), F.when(F.length("text") > F.col("span.end") + _NEAR, r"\S+$").otherwise("^$"), "")
     around = F.concat(before, F.lit("\n"), after)
     near = spans.select("doc_id", F.col("span.value").alias("value"), F.xxhash64(around).alias("around"), F.explode(_words(around)).alias("word"))
+    near = work.save(near, "near")
     counts = near.groupBy("value", "word").agg(F.count_distinct("around").alias("places"), F.count_distinct("doc_id").alias("together"))
     pairs = counts.where(F.col("places") >= support)
-    known = work.save(pairs.groupBy("word").agg(F.max("together").alias("together")), "words")
+    # words near many identifiers can't tell of one, wherever else they occur
+    least = near.groupBy("word").agg(F.count_distinct("doc_id").alias("least"))
+    known = pairs.groupBy("word").agg(F.max("together").alias("together")).join(least, "word")
+    known = work.save(known.where(F.log2(F.col("least") / F.col("together")) <= bits).drop("least"), "words")
     # a saved table has a known size, so Spark sends it to the texts only while it is small
     holders = work.save(docs.select("doc_id", F.explode(_words(text)).alias("word")).join(known, "word"), "holders")
     left = F.log2(F.count("*") / F.first("together")).alias("bits")
