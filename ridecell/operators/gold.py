@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridecell.functions.numbers import LARGEST_TOTAL, exact, rounded_ratio
+from ridecell.functions.numbers import EXACT, LARGEST_TOTAL, exact, rounded_ratio
 from ridecell.schemas import GOLD_COLUMNS, GOLD_KEY, STATE_TOTALS
 
 # Silver column summed into each state total.
@@ -73,6 +73,23 @@ def merge_units(*states: DataFrame) -> DataFrame:
     )
 
 
+def without_units(state: DataFrame, removed: DataFrame) -> DataFrame:
+    """Unit state after taking out the units of rows that it contains (one row per key on both sides).
+
+    A key without trips left disappears.  ``unsure`` marks rows in which a total
+    came to 0: it can't tell whether values are left that add up to 0, or none.
+    """
+    taken = removed.select(*GOLD_KEY, F.struct("total_trips", *UNITS.values()).alias("taken"))
+    less = {
+        u: F.when(F.col(f"taken.{u}").isNull(), F.col(u)).otherwise((F.col(u) - F.col(f"taken.{u}")).cast(EXACT))
+        for u in UNITS.values()
+    }
+    unsure = [F.col(f"taken.{u}").isNotNull() & (less[u] == 0) for u in UNITS.values()]
+    trips = F.col("total_trips") - F.coalesce("taken.total_trips", F.lit(0))
+    rows = state.join(taken, GOLD_KEY, "left").where(F.col("taken").isNull() | (trips > 0))
+    return rows.select(*GOLD_KEY, trips.alias("total_trips"), *[x.alias(u) for u, x in less.items()], F.greatest(*unsure).alias("unsure"))
+
+
 def units_to_state(units: DataFrame) -> DataFrame:
     """Unit state shown as the six stored state columns (totals as doubles)."""
     return units.select(

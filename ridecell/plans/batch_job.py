@@ -25,7 +25,7 @@ from ridecell.operators.silver import to_silver
 from ridecell.session import shared_root, use_utc
 from ridecell.sources.bronze import by_batch_file, landed_batches
 from ridecell.sources.gold_store import GoldStore
-from ridecell.sources.silver_store import append_silver
+from ridecell.sources.silver_store import append_silver, stored_id
 
 
 @dataclass(frozen=True)
@@ -61,11 +61,12 @@ def process_batch(
     """Apply one batch of raw rows; returns the committed Gold version, or None on a replay."""
     use_utc(spark)
     store = paths.gold_store(spark)
-    if check_applied and store.is_applied(batch_id):
+    applied, withdrawals = store.history(batch_id)
+    if check_applied and applied:
         return None
     silver = to_silver(batch, grid).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_silver(silver, paths.silver, batch_id)
+        append_silver(silver, paths.silver, stored_id(batch_id, withdrawals))
         state = gold.merge_units(gold.state_units(store.read_state()), gold.batch_units(silver))
         return store.publish(gold.gold_from_units(state), [batch_id])
     finally:
@@ -89,13 +90,16 @@ def process_file_group(
     """
     use_utc(spark)
     store = paths.gold_store(spark)
-    todo = [n for n in names if not store.is_applied(n)]
+    known = {name: store.history(name) for name in names}
+    todo = [name for name, (applied, _) in known.items() if not applied]
     if not todo:
         return None
+    again = [x for name in todo if known[name][1] for x in (F.lit(name), F.lit(stored_id(name, known[name][1])))]
+    ids = F.coalesce(F.create_map(*again)[F.col("batch_file")], "batch_file") if again else F.col("batch_file")
     rows = bronze.where(F.col("batch_file").isin(todo))
     silver = to_silver(rows, grid, carry=("batch_file",)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        append_silver(silver, paths.silver, F.col("batch_file"))
+        append_silver(silver, paths.silver, ids)
         state = gold.merge_units(gold.state_units(store.read_state()), gold.batch_units(silver))
         return store.publish(gold.gold_from_units(state), todo)
     finally:
@@ -103,13 +107,14 @@ def process_file_group(
 
 
 def pending_batches(spark: SparkSession, landing_log: DataFrame, paths: StorePaths) -> list[str]:
-    """Landed batch files not yet applied, in order of first landing.
+    """Landed batch files never applied, in order of first landing.
 
-    The applied ids are subtracted with an anti join in Spark, so only the
-    names still to do reach the driver, however many batches were applied.
+    A withdrawn batch doesn't come back by itself; ``process_batch`` applies it again.
+    The known ids are subtracted with an anti join in Spark, so only the
+    names still to do reach the driver, however many batches came before.
     """
-    applied = paths.gold_store(spark).applied_batches()
-    todo = landed_batches(landing_log).join(applied, F.col("batch_file") == F.col("batch"), "left_anti")
+    known = paths.gold_store(spark).known_batches()
+    todo = landed_batches(landing_log).join(known, F.col("batch_file") == F.col("batch"), "left_anti")
     ordered = todo.orderBy("landed_at", "landing_id", "batch_file").select("batch_file")
     return [r.batch_file for r in ordered.collect()]
 

@@ -68,7 +68,8 @@ def silver_append_all_batches(spark: SparkSession, tables: str) -> DataFrame:
     return read_silver(spark, paths.silver)
 
 
-def _applied_silver(spark: SparkSession, tables: str) -> StorePaths:
+def applied_stores(spark: SparkSession, tables: str) -> StorePaths:
+    """New stores with every landed batch applied to the stored summary."""
     landing_log, bronze = _landing(spark, tables)
     paths = StorePaths.fresh(spark, "silver", table_path(tables, SUMMARY_STATE))
     apply_landed_batches(spark, landing_log, bronze, paths)
@@ -77,7 +78,7 @@ def _applied_silver(spark: SparkSession, tables: str) -> StorePaths:
 
 def silver_month_slice(spark: SparkSession, tables: str, year: int = 2009, month: int = 2) -> DataFrame:
     """One year-month of stored Silver; the filter prunes to that partition's folders."""
-    paths = _applied_silver(spark, tables)
+    paths = applied_stores(spark, tables)
     return read_silver(spark, paths.silver).where(
         (F.col("pickup_year") == year) & (F.col("pickup_month") == month)
     )
@@ -115,7 +116,8 @@ def gold_after_all_batches(spark: SparkSession, tables: str) -> DataFrame:
     return apply_landed_batches(spark, landing_log, bronze, paths)
 
 
-def _gold_sql(batch_where: str) -> str:
+def gold_sql(batch_where: str) -> str:
+    """Gold from the stored summary and the batches that the condition picks."""
     return f"""
 WITH {q.SILVER_CTE}, {q.BATCH_UNITS_CTE}, {q.STATE_UNITS_CTE},
 picked AS (SELECT * FROM batch_units WHERE {batch_where}),
@@ -123,13 +125,13 @@ picked AS (SELECT * FROM batch_units WHERE {batch_where}),
 {q.gold_select('state')}"""
 
 
-GOLD_FROM_BATCH_SQL = _gold_sql(f"batch_file = {FIRST_BATCH}")
-GOLD_AFTER_ALL_BATCHES_SQL = _gold_sql("true")
+GOLD_FROM_BATCH_SQL = gold_sql(f"batch_file = {FIRST_BATCH}")
+GOLD_AFTER_ALL_BATCHES_SQL = gold_sql("true")
 
 
 def register_catalog_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Apply all landed batches, then register Silver and Gold as catalog tables (twice: a no-op)."""
-    paths = _applied_silver(spark, tables)
+    paths = applied_stores(spark, tables)
     gold_path = GoldStore(spark, paths.gold).snapshot_path()
     database = f"ridecell_{uuid.uuid4().hex[:8]}"
     location = f"{shared_root(spark)}/ridecell/catalog/{database}.db"

@@ -44,12 +44,13 @@ def read_bronze(spark: SparkSession, pattern: str) -> DataFrame:
 def by_batch_file(bronze: DataFrame) -> Iterator[DataFrame]:
     """``bronze`` written once with a folder for each batch file, for jobs that take it batch by batch.
 
-    A filter on ``batch_file`` then opens that batch's files only.  The copy
-    lies below the session's shared root and is deleted at the end.
+    A filter on ``batch_file`` then opens that batch's files only.  Rows are
+    dealt out by batch file, but Spark splits a large one over several tasks.
+    The copy lies below the session's shared root and is deleted at the end.
     """
     spark = bronze.sparkSession
     path = run_folder(spark, "bronze_by_file")
-    bronze.repartition("batch_file").write.partitionBy("batch_file").parquet(path)
+    bronze.hint("rebalance", "batch_file").write.partitionBy("batch_file").parquet(path)
     try:
         yield spark.read.schema(bronze.schema).parquet(path)
     finally:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridecell.schemas import BATCH_ID, GOLD_SCHEMA, SILVER_PARTITIONS, SILVER_STORED_SCHEMA
+from ridecell.sources.silver_store import hidden_batches, silver_months
 
 SILVER_TABLE = "silver_rides"
 GOLD_TABLE = "gold_rides_summary"
@@ -54,6 +55,11 @@ def register_tables(
         if not _same_place(_location(spark, table), path):
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {silver} RECOVER PARTITIONS")
+    withdrawn = hidden_batches(spark, silver_root)
+    if withdrawn:  # the table forgets them; the files stay
+        months = [(m.year, m.month) for m in silver_months(spark, silver_root)]
+        gone = [f"PARTITION (pickup_year={y}, pickup_month={m}, {BATCH_ID}='{x}')" for y, m in months for x in withdrawn]
+        spark.sql(f"ALTER TABLE {silver} DROP IF EXISTS {', '.join(gone)}")
     spark.sql(f"REFRESH TABLE {silver}")
     spark.sql(f"REFRESH TABLE {gold}")
     counts = [

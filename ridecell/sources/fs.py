@@ -30,6 +30,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number and total size of the files below ``path``."""
+    fs, p = _fs_and_path(spark, path)
+    summary = fs.getContentSummary(p)
+    return summary.getFileCount(), summary.getLength()
+
+
 def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
     """Write ``text`` to ``path`` so that readers see either nothing or the whole file.
 

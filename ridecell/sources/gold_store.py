@@ -3,8 +3,11 @@
 Layout under the store root::
 
     snapshots/<version>-<token>/   Gold as written by one publish (Parquet)
-    _applied/<batch id>/<v>-<token> marker: the batch is in snapshot <v>-<token>
+    _applied/<batch id>/<v>-<token> marker: the batch came into snapshot <v>-<token>,
+                                   or left it if the name ends in ``-withdrawn``
     _commits/<version>.json        commit record: snapshot folder, batch ids
+    _checkpoints/<version>.json    all commits up to a version, folded into one record
+    _commits/after-<version>/      commit records since that checkpoint
 
 A publish writes a brand-new snapshot folder and only then creates the commit
 record, atomically.  Readers use the snapshot of the highest committed version,
@@ -13,6 +16,10 @@ before it leaves only an unreferenced folder.  Commit records also list the
 batch ids applied in each version, which makes applying a batch a second time
 a no-op.  The store assumes a single writer.
 
+After ``fold_commits`` the latest version is found from the newest checkpoint and the
+commits since, however many came before.  Older records stay where they are, so
+earlier versions can still be read; they may be archived.
+
 Before the first commit the state comes from an optional ``initial_state``
 dataset, for instance the summary left by an earlier system.
 """
@@ -31,6 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridecell.operators.commits import CHECKPOINT, folded_commits
 from ridecell.schemas import GOLD_COLUMNS, GOLD_SCHEMA, STATE_COLUMNS
 from ridecell.sources import fs
 
@@ -59,28 +67,44 @@ class GoldStore:
         self.root = root.rstrip("/")
         self.initial_state = initial_state
 
+    def checkpoints(self) -> list[int]:
+        """Versions up to which the commit records have been folded, ascending."""
+        found = (_COMMIT.match(n) for n in fs.list_names(self.spark, f"{self.root}/_checkpoints"))
+        return sorted(int(m.group(1)) for m in found if m)
+
+    def _commits_after(self, checkpoint: int | None) -> str:
+        return f"{self.root}/_commits" + (f"/after-{checkpoint:09d}" if checkpoint else "")
+
     @property
     def commits_dir(self) -> str:
-        return f"{self.root}/_commits"
+        """Folder of the commit records since the last checkpoint."""
+        return self._commits_after(max(self.checkpoints(), default=None))
 
     def versions(self) -> list[int]:
-        found = (_COMMIT.match(n) for n in fs.list_names(self.spark, self.commits_dir))
-        return sorted(int(m.group(1)) for m in found if m)
+        """Versions committed since the last checkpoint, and that of the checkpoint."""
+        checkpoint = max(self.checkpoints(), default=None)
+        found = (_COMMIT.match(n) for n in fs.list_names(self.spark, self._commits_after(checkpoint)))
+        return sorted([checkpoint] * bool(checkpoint) + [int(m.group(1)) for m in found if m])
 
     def _commit_path(self, version: int) -> str:
-        return f"{self.commits_dir}/{version:09d}.json"
+        earlier = [v for v in self.checkpoints() if v < version]
+        return f"{self._commits_after(max(earlier, default=None))}/{version:09d}.json"
 
     def latest_version(self) -> int | None:
         versions = self.versions()
         return versions[-1] if versions else None
 
+    def _record(self, path: str) -> dict:
+        return json.loads(fs.read_text(self.spark, path))
+
     def snapshot_path(self, version: int | None = None) -> str | None:
         """Folder of the committed Gold of ``version`` (default: latest); None before any commit."""
         version = self.latest_version() if version is None else version
         if version is None:
             return None
-        record = json.loads(fs.read_text(self.spark, self._commit_path(version)))
-        return f"{self.root}/{record['snapshot']}"
+        folded = version in self.checkpoints()
+        path = f"{self.root}/_checkpoints/{version:09d}.json" if folded else self._commit_path(version)
+        return f"{self.root}/{self._record(path)['snapshot']}"
 
     def read_gold(self, version: int | None = None) -> DataFrame:
         """Committed Gold (ten columns); empty before the first commit."""
@@ -106,37 +130,86 @@ class GoldStore:
     def _marker_dir(self, batch_id: str) -> str:
         return f"{self.applied_dir}/{quote(batch_id, safe='')}"
 
+    def _checkpoint(self) -> tuple[int, DataFrame | None]:
+        """The last checkpoint's version and its row (0 and None before the first)."""
+        version = max(self.checkpoints(), default=0)
+        if not version:
+            return 0, None
+        folder = self._record(f"{self.root}/_checkpoints/{version:09d}.json")["folder"]
+        return version, self.spark.read.schema(CHECKPOINT).parquet(f"{self.root}/{folder}")
+
+    def _commits(self) -> DataFrame:
+        """Commit records since the last checkpoint."""
+        schema = "version long, snapshot string, batches array<string>, withdrawn array<string>"
+        if not fs.list_names(self.spark, self.commits_dir):
+            return self.spark.createDataFrame([], schema).withColumnRenamed("batches", "batch_files")
+        records = self.spark.read.json(f"{self.commits_dir}/*.json", schema=schema)
+        return records.withColumnRenamed("batches", "batch_files")
+
+    def fold_commits(self) -> int | None:
+        """Fold all commits so far into one checkpoint record; returns its version.
+
+        The record's table is complete before the checkpoint is named, so a crash
+        leaves the commits as they were.  Without a new commit nothing happens.
+        """
+        latest, (version, earlier) = self.latest_version(), self._checkpoint()
+        if latest is None or latest == version:
+            return latest
+        folder = f"_checkpoints/{latest:09d}-{uuid.uuid4().hex[:12]}"
+        snapshot = self._record(self._commit_path(latest))["snapshot"]
+        folded_commits(self._commits(), earlier).write.parquet(f"{self.root}/{folder}")
+        record = json.dumps({"version": latest, "snapshot": snapshot, "folder": folder}, sort_keys=True)
+        fs.write_text_atomically(self.spark, f"{self.root}/_checkpoints/{latest:09d}.json", record)
+        return latest
+
+    def known_batches(self) -> DataFrame:
+        """One row (batch) for each id that any committed version applied, withdrawn ones included."""
+        _, earlier = self._checkpoint()
+        commits = self._commits()
+        known = commits.select(F.explode("batch_files").alias("batch"))
+        if earlier is not None:
+            known = known.union(earlier.select(F.explode("applied_batches"))).union(earlier.select(F.explode("withdrawn_batches")))
+        return known.distinct()
+
     def applied_batches(self) -> DataFrame:
-        """One row per batch id applied by any committed version (from the commit records)."""
-        schema = "batch string"
-        if not self.versions():
-            return self.spark.createDataFrame([], schema)
-        records = self.spark.read.json(self.commits_dir, schema="version long, batches array<string>")
-        return records.select(F.explode("batches").alias("batch"))
+        """One row (batch) for each id that the latest Gold holds."""
+        state = folded_commits(self._commits(), self._checkpoint()[1])
+        return state.select(F.explode("applied_batches").alias("batch"))
 
-    def is_applied(self, batch_id: str) -> bool:
-        """Whether a committed version applied ``batch_id``.
+    def history(self, batch_id: str) -> tuple[bool, int]:
+        """Whether the latest Gold holds ``batch_id``, and how often the batch was withdrawn.
 
         Each publish leaves a marker ``_applied/<id>/<version>-<token>`` before
         its commit record; a marker counts only when the committed record of
         that version names the same snapshot token (a crash before the commit
         leaves a marker that never matches).  This is one small listing,
-        whatever the number of past batches.
+        whatever the number of past batches.  What the last checkpoint covers
+        is read from its record.
         """
-        latest = self.latest_version()
+        markers = sorted(fs.list_names(self.spark, self._marker_dir(batch_id)))
+        latest = self.latest_version() if markers else None
         if latest is None:
-            return False
-        for name in fs.list_names(self.spark, self._marker_dir(batch_id)):
-            version, _, token = name.partition("-")
-            if not version.isdigit() or int(version) > latest:
-                continue
-            record = json.loads(fs.read_text(self.spark, self._commit_path(int(version))))
-            if record["snapshot"].endswith(f"-{token}"):
-                return True
-        return False
-
-    def publish(self, gold: DataFrame, batch_ids: Iterable[str]) -> int:
-        """Write ``gold`` as a new snapshot and commit it as the next version."""
+            return False, 0
+        applied, withdrawn = False, 0
+        folded, record = self._checkpoint()
+        if record is not None and int(markers[0].partition("-")[0]) <= folded:
+            times = F.size(F.filter("withdrawn_batches", lambda name: name == batch_id))
+            applied, withdrawn = record.select(F.array_contains("applied_batches", batch_id), times).first()
+        for name in markers:
+            version, token, *left = name.split("-")
+            if folded < int(version) <= latest and self._record(self._commit_path(int(version)))["snapshot"].endswith(f"-{token}"):
+                applied, withdrawn = not left, withdrawn + len(left)
+        return applied, withdrawn
+
+    def is_applied(self, batch_id: str) -> bool:
+        """Whether the latest Gold holds ``batch_id``."""
+        return self.history(batch_id)[0]
+
+    def publish(self, gold: DataFrame, batch_ids: Iterable[str], withdrawn: Iterable[str] = ()) -> int:
+        """Write ``gold`` as a new snapshot and commit it as the next version.
+
+        ``batch_ids`` came into it, ``withdrawn`` left it.
+        """
         version = (self.latest_version() or 0) + 1
         token = uuid.uuid4().hex[:12]
         snapshot = f"snapshots/{version:09d}-{token}"
@@ -145,9 +218,11 @@ class GoldStore:
             "version": version,
             "snapshot": snapshot,
             "batches": sorted(set(batch_ids)),
+            "withdrawn": sorted(set(withdrawn)),
             "committed_at": datetime.now(timezone.utc).isoformat(),
         }
-        for batch_id in record["batches"]:
-            fs.touch(self.spark, f"{self._marker_dir(batch_id)}/{version:09d}-{token}")
+        for ids, end in ((record["batches"], ""), (record["withdrawn"], "-withdrawn")):
+            for batch_id in ids:
+                fs.touch(self.spark, f"{self._marker_dir(batch_id)}/{version:09d}-{token}{end}")
         fs.write_text_atomically(self.spark, self._commit_path(version), json.dumps(record, sort_keys=True))
         return version

@@ -10,6 +10,8 @@ TRIP_RECORDS = "trip_records"
 BATCH_FILES = "batch_files"
 PENDING_TRIPS = "pending_trips"
 SUMMARY_STATE = "summary_state"
+INBOX_FILES = "inbox_files"
+GOLD_COMMITS = "gold_commits"
 
 
 def table_path(folder: str, name: str) -> str:

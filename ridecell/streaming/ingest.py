@@ -38,9 +38,14 @@ def inbox_stream(
 
 def inbox_paths(spark: SparkSession, inbox: str, glob: str = BATCH_FILE_GLOB, max_files: int = 200) -> DataFrame:
     """The stream of ``path`` of newly landed batch files; the files themselves are not opened."""
+    return inbox_contents(spark, inbox, glob, max_files).select("path")
+
+
+def inbox_contents(spark: SparkSession, inbox: str, glob: str = BATCH_FILE_GLOB, max_files: int = 200) -> DataFrame:
+    """The stream of ``path`` and ``content`` of newly landed batch files."""
     files = _inbox_files(spark.readStream.format("binaryFile"), glob, max_files)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return files.schema(schema).load(inbox).select("path")
+    return files.schema(schema).load(inbox).select("path", "content")
 
 
 def _inbox_files(reader: DataStreamReader, glob: str, max_files: int) -> DataStreamReader:

@@ -10,7 +10,7 @@ from datetime import datetime
 import duckdb
 import pandas as pd
 
-TABLES = ("trip_records", "batch_files", "pending_trips", "summary_state")
+TABLES = ("trip_records", "batch_files", "pending_trips", "summary_state", "gold_commits", "inbox_files")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
