@@ -23,6 +23,10 @@ from ridecell.llm.work import Workspace, documents, pieces
 HEADER = np.dtype([("doc_id", "<i8"), ("ids", "<u4"), ("blocks", "<u4"), ("words", "<u4")])
 
 
+#: documents in a file at most, as readers take a file whole
+FILE_DOCUMENTS = 4096
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encode every whole text, append ``end_id``, and write the ids in ascending doc_id order.
 
@@ -46,7 +50,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
             yield pa.record_batch({"record": pa.array(rows, pa.binary())})
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(records, "record binary").select(F.col("record").cast("string")).write.text(path)
+    ordered.mapInArrow(records, "record binary").select(F.col("record").cast("string")).write.option("maxRecordsPerFile", FILE_DOCUMENTS).text(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

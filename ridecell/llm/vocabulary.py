@@ -6,7 +6,6 @@ import os
 from array import array
 from functools import lru_cache
 
-_KEPT_CHUNKS = 1 << 20
 _LONG_CHUNK = 64
 
 
@@ -23,6 +22,8 @@ class ChunkIds(dict):
     tasks, since most of a corpus repeats a small vocabulary.
     """
 
+    kept = 3 << 18
+
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
@@ -45,7 +46,7 @@ class ChunkIds(dict):
         if ids is None:
             ids = self._ids(chunk)
         if len(chunk) <= _LONG_CHUNK:
-            if len(self) >= _KEPT_CHUNKS:
+            if len(self) >= self.kept:
                 self.clear()
             self[chunk] = ids
         return ids
@@ -78,6 +79,8 @@ def chunks(text: str | None) -> list[str]:
 class ChunkCounts(ChunkIds):
     """Number of ids of a chunk; the ids themselves are not kept."""
 
+    kept = 1 << 20
+
     @staticmethod
     def _packed(ids: list[int]) -> int:
         return len(ids)

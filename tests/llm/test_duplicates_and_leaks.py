@@ -23,6 +23,23 @@ def test_registers_agree_as_often_as_bags_are_similar():
     assert abs((found[0] == found[1]).mean() - np.minimum(one, other).sum() / np.maximum(one, other).sum()) < 0.015
 
 
+def test_copies_meet_through_their_original(spark):
+    words, rng, rows = prose(7, 200).split(" "), np.random.default_rng(7), []
+    for i in range(300):
+        copy = list(words)
+        for at in rng.integers(0, len(copy), 4 if i else 0):
+            copy[at] = f"made{rng.integers(10**6)}"
+        rows.append((1000 - i, " ".join(copy), "x"))
+    found = Counter(row.class_id for row in near_duplicates(frame(spark, rows)).collect())
+    like = sum(similarity(text, rows[0][1]) >= 0.8 for _, text, _ in rows)
+    assert max(found.values()) >= like > 200
+
+
+def similarity(one, other):
+    x, y = (Counter(zip(*(text.split(" ")[i:] for i in range(5)))) for text in (one, other))
+    return sum((x & y).values()) / sum((x | y).values())
+
+
 def test_classes_equal_brute_force(spark):
     bags = {}
     for doc_id, text, _ in made_documents():
