@@ -25,8 +25,9 @@ def near_duplicates(
     the connected texts.  ``links`` counts the texts it was found to match.
     Candidates share a band of ``rows`` signature registers (a pair at 0.8
     does with probability 0.99998).  Every such pair is checked on the whole
-    texts, unless other links already put both in one class, so a group of
-    thousands that resemble one text costs as many comparisons, not their square.
+    texts, unless other links already put both in one class or the order of
+    their shingles rules it out.  So a group of thousands that resemble one text
+    costs as many comparisons, not their square.
 
     Equal texts are one text.  Null texts and texts without a word are alone in
     their class.  Rows of equal doc_id and text give one row.
@@ -66,56 +67,56 @@ def near_duplicates(
 def _linked(distinct: DataFrame, texts: DataFrame, similarity: float, width: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """Links (a, b) and classes (node, class) of distinct texts (first, size, bands).
 
-    In each round, every band that still has texts of several classes elects
-    leaders, which are compared with its texts of other classes and then leave
-    it.  Texts that share most with others lead first, as they link most.
-    After the first round, the texts left over meet by their rarest shingles
-    instead (``_rare_runs``), so texts that only share a common passage are not
-    compared.  The number of leaders grows, so that large groups take few rounds.
+    First, every band that has texts of several classes elects a leader, and each
+    text is compared with the leader it meets in most bands: one comparison for a
+    text, however large its group.  Texts that share most with others lead, as
+    they link most.  This goes on while it pays.  Texts whose bands still hold
+    several classes are then compared with all that can be similar enough by
+    their rarest shingles (``_remaining_links``), whether they have led or not.
     """
     members = distinct.select("first", "size", F.posexplode("bands").alias("band", "key"))
     crowds = members.groupBy("band", "key").agg(F.count("*").alias("crowd")).where("crowd > 1")
     members = work.save(members.join(crowds, ["band", "key"]), "crowds")
     standing = members.groupBy("first").agg(F.sum("crowd").alias("standing"))
-    members = members.drop("crowd").join(standing, "first").withColumn("class", F.col("first"))
+    members = members.drop("crowd").join(standing, "first").withColumn("class", F.col("first")).withColumn("led", F.lit(False))
     edges = work.spark.createDataFrame([], "a bigint, b bigint")
-    checked, classes, number, seats = edges, edges.toDF("node", "class"), 0, 1
+    classes, number, pays = edges.toDF("node", "class"), 0, True
     while True:
         mixed = members.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
         members = work.save(members.join(mixed.select("band", "key"), ["band", "key"]), f"members{number}")
         if not members.head(1):
             return edges, classes
-        if number == 1:
-            members, number = _rare_runs(members, texts, similarity, width, work), 2
-            continue
-        seat = F.pmod(F.xxhash64("first", F.lit(number)), F.lit(seats)).alias("seat")
+        if not pays:
+            found = work.save(_remaining_links(members, texts, similarity, width, work), f"edges{number}")
+            edges = edges.union(found)
+            return edges, components(edges, work, f"classes{number}") if found.head(1) else classes
         leader = F.max(F.struct("standing", "first", "size", "class")).alias("leader")
-        leaders = work.save(members.groupBy("band", "key", seat).agg(leader).drop("seat"), f"leaders{number}")
+        leaders = work.save(members.where("NOT led").groupBy("band", "key").agg(leader), f"leaders{number}")
+        members = members.join(leaders, ["band", "key"], "left")
         # bags of too different sizes can't be similar enough
-        others = members.join(leaders, ["band", "key"]).where(F.col("class") != F.col("leader.class"))
-        others = others.where(F.least("size", "leader.size") / F.greatest("size", "leader.size") >= similarity)
-        pairs = others.select(F.least("first", "leader.first").alias("a"), F.greatest("first", "leader.first").alias("b")).distinct()
-        pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        if number:  # rare shingles also bring texts together that share no band
-            one, other = distinct.select(F.col("first").alias("a"), F.col("bands").alias("x")), distinct.select(F.col("first").alias("b"), F.col("bands").alias("y"))
-            pairs = pairs.join(one, "a").join(other, "b").where(F.arrays_overlap("x", "y")).select("a", "b")
+        close = F.least("size", "leader.size") / F.greatest("size", "leader.size") >= similarity
+        met = members.where((F.col("class") != F.col("leader.class")) & close).groupBy("first", F.col("leader.first").alias("other"))
+        best = met.agg(F.count("*").alias("bands")).groupBy("first").agg(F.max_by("other", F.struct("bands", "other")).alias("other"))
+        pairs = best.select(F.least("first", "other").alias("a"), F.greatest("first", "other").alias("b")).distinct()
+        members = members.withColumn("led", F.col("led") | F.coalesce(F.col("first") == F.col("leader.first"), F.lit(False))).drop("leader")
         pairs = work.save(pairs, f"pairs{number}")
         found = work.save(_similar(pairs, texts, similarity, width), f"edges{number}")
-        checked, edges = checked.union(pairs), edges.union(found)
-        members = members.join(leaders.select("band", "key", "leader.first"), ["band", "key", "first"], "left_anti")
-        if found.head(1):
+        edges, links = edges.union(found), found.count()
+        if links:
             classes = components(edges, work, f"classes{number}")
-            known = classes.withColumnRenamed("node", "first").withColumnRenamed("class", "now")
+            known = classes.toDF("first", "now")
             members = members.join(known, "first", "left").withColumn("class", F.coalesce("now", "class")).drop("now")
-        number, seats = number + 1, seats * 8 if number else 1
+        number, pays = number + 1, links * 10 > pairs.count()
 
 
-def _rare_runs(members: DataFrame, texts: DataFrame, similarity: float, width: int, work: Workspace) -> DataFrame:
-    """The members' texts, grouped by the shingles of which similar texts must share one.
+def _remaining_links(members: DataFrame, texts: DataFrame, similarity: float, width: int, work: Workspace) -> DataFrame:
+    """All pairs (a, b) of the members' texts that are similar enough and not in one class yet.
 
-    Texts with ``n`` shingles that are similar enough have at least
-    ``similarity * n`` in common.  So in any order of all shingles they share one
-    of their first ``n - similarity * n + 1``; rare ones come first here.
+    Let all texts list their shingles in one order, rare ones first.  Bags of
+    ``m`` and ``n`` shingles at the limit have ``similarity / (1 + similarity) *
+    (m + n)`` in common.  So after the first one they share, both lists must be
+    long enough to hold the rest.  Texts that differ in more places than that
+    meet nowhere, even if thousands share all their common shingles.
     """
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,17 +130,30 @@ def _rare_runs(members: DataFrame, texts: DataFrame, similarity: float, width: i
             # repeats in a text are shingles of their own
             repeat = np.arange(len(runs)) - np.flatnonzero(new)[np.cumsum(new) - 1]
             keys = mix(runs + repeat.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
-            yield pa.record_batch([batch.column("doc_id").take(pa.array(owner)), pa.array(keys)], ["first", "key"])
+            ends = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
+            yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(ends, keys)], ["first", "keys"])
 
-    left = work.save(members.select("first", "size", "standing", "class").distinct(), "left")
+    left = work.save(members.select("first", "size", "class").distinct(), "left")
     known = texts.join(left.select(F.col("first").alias("doc_id")), "doc_id").dropDuplicates(["doc_id"])
-    runs = work.save(known.select("doc_id", "text").mapInArrow(number, "first bigint, key bigint"), "runs")
+    bags = work.save(known.select("doc_id", "text").mapInArrow(number, "first bigint, keys array<bigint>"), "bags")
+    runs = bags.select("first", F.explode("keys").alias("key"))
     common = runs.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
-    shared = runs.join(common, "key").join(left, "first")
     own = Window.partitionBy("first")
-    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("texts", "key"))
-    shared = shared.withColumn("place", place).where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1)
-    return shared.select(F.lit(-1).alias("band"), "key", "first", "size", "standing", "class")
+    shared = runs.join(common, "key").join(left, "first")
+    after = F.count("*").over(own) - F.row_number().over(own.orderBy("texts", "key"))
+    # a partner may be larger, and then must share more, or as small as the limit allows
+    shared = shared.withColumn("after", after).where(F.col("after") + 1 >= F.ceil(F.col("size") * similarity - 1e-9))
+    shared = work.save(shared.select("key", "first", "size", "class", "after"), "rare")
+    share = similarity / (1 + similarity)
+    small = shared.where(F.col("after") + 1 >= F.ceil(F.col("size") * (2 * share) - 1e-9))
+    small = small.select("key", F.struct("size", "first").alias("low"), F.col("class").alias("other"), F.col("after").alias("rest"))
+    pairs = shared.join(small, "key").where(F.col("class") != F.col("other")).where(F.col("low") < F.struct("size", "first"))
+    enough = F.least("after", "rest") + 1 >= F.ceil((F.col("size") + F.col("low.size")) * share - 1e-9)
+    pairs = pairs.where(enough).select(F.least("first", "low.first").alias("a"), F.greatest("first", "low.first").alias("b"))
+    pairs = work.save(pairs.distinct(), "possible")
+    both = pairs.join(bags.toDF("a", "x"), "a").join(bags.toDF("b", "y"), "b")
+    both = both.select("a", "b", F.size("x").alias("m"), F.size("y").alias("n"), F.size(F.array_intersect("x", "y")).alias("common"))
+    return both.where(F.col("common") / (F.col("m") + F.col("n") - F.col("common")) >= similarity).select("a", "b")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float, width: int) -> DataFrame:
