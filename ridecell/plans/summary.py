@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecell.operators import gold
+from ridecell.operators import gold, occupancy
 from ridecell.operators.silver import distinct_trips, to_silver
 from ridecell.plans import sqlparts as q
 from ridecell.session import use_utc
@@ -118,3 +118,28 @@ DEDUPLICATED_SILVER_SQL = f"""
 WITH {q.SILVER_CTE}
 SELECT {q.SILVER_SELECT}, count(*) AS deliveries, count(DISTINCT batch_file) AS files
 FROM silver GROUP BY ALL"""
+
+
+def trips_under_way(spark: SparkSession, tables: str) -> DataFrame:
+    """Stretches of time with an unchanged number of trips under way from a pickup cell; each trip counts once."""
+    return occupancy.trips_under_way(deduplicated_silver(spark, tables))
+
+
+TRIPS_UNDER_WAY_SQL = f"""
+WITH {q.SILVER_CTE},
+trips AS (
+  SELECT DISTINCT trip_id, start_geo_hash, start_time, end_time
+  FROM silver WHERE start_geo_hash IS NOT NULL AND end_time > start_time),
+instants AS (SELECT start_geo_hash, start_time AS time FROM trips UNION SELECT start_geo_hash, end_time FROM trips),
+counted AS (
+  SELECT i.start_geo_hash, time, count(trip_id) AS trips_under_way
+  FROM instants i LEFT JOIN trips t ON t.start_geo_hash = i.start_geo_hash AND start_time <= time AND end_time > time
+  GROUP BY ALL),
+changes AS (
+  SELECT * FROM counted
+  QUALIFY trips_under_way IS DISTINCT FROM lag(trips_under_way) OVER (PARTITION BY start_geo_hash ORDER BY time)),
+stretches AS (
+  SELECT start_geo_hash, time AS from_time, lead(time) OVER (PARTITION BY start_geo_hash ORDER BY time) AS to_time,
+         trips_under_way
+  FROM changes)
+SELECT * FROM stretches WHERE trips_under_way > 0"""

@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from ridecell.operators.occupancy import trips_under_way
 from ridecell.operators.ranking import ROWS_PER_PARTITION, partitions_for
 from ridecell.operators.silver import to_silver
 from ridecell.plans import summary
@@ -20,6 +21,7 @@ from tests.oracle import assert_same
 CASES = [
     (summary.cell_to_cell_trips, summary.CELL_TO_CELL_TRIPS_SQL),
     (summary.deduplicated_silver, summary.DEDUPLICATED_SILVER_SQL),
+    (summary.trips_under_way, summary.TRIPS_UNDER_WAY_SQL),
 ]
 
 
@@ -29,6 +31,26 @@ def test_matches_expected_sql(spark, tables_mid, tables_odd, job, sql):
         assert_same(job(spark, tables), tables, sql)
 
 
+def test_stretches_go_on_over_midnight_and_changes_of_trip(spark):
+    rows = [
+        ("a", "2014-01-01 10:00:00", "2014-01-04 09:00:00"),  # longer than two days without any change
+        ("a", "2014-01-01 23:00:00", "2014-01-01 23:30:00"),
+        ("a", "2014-01-01 23:30:00", "2014-01-02 00:10:00"),  # begins as the last one ends
+        ("a", "2014-01-05 08:00:00", "2014-01-05 08:00:00"),  # no duration
+        ("b", "2014-01-01 10:00:00", None),
+        (None, "2014-01-01 10:00:00", "2014-01-01 11:00:00"),
+    ]
+    trips = spark.createDataFrame(rows, "start_geo_hash string, start_time string, end_time string")
+    trips = trips.withColumn("start_time", F.to_timestamp("start_time")).withColumn("end_time", F.to_timestamp("end_time"))
+    found = trips_under_way(trips).orderBy("from_time").select("start_geo_hash", "from_time", "to_time", "trips_under_way")
+    assert [(r[0], f"{r[1]:%d %H:%M}", f"{r[2]:%d %H:%M}", r[3]) for r in found.collect()] == [
+        ("a", "01 10:00", "01 23:00", 1),
+        ("a", "01 23:00", "02 00:10", 2),
+        ("a", "02 00:10", "04 09:00", 1),
+    ]
+    assert trips_under_way(trips.limit(0)).count() == 0
+
+
 def test_partitions_grow_with_rows():
     assert partitions_for(1000, 8) == 8
     assert partitions_for(100 * ROWS_PER_PARTITION + 1, 8) == 101
