@@ -77,29 +77,31 @@ def _linked(distinct: DataFrame, texts: DataFrame, similarity: float, width: int
     members = distinct.select("first", "size", F.posexplode("bands").alias("band", "key"))
     crowds = members.groupBy("band", "key").agg(F.count("*").alias("crowd")).where("crowd > 1")
     members = work.save(members.join(crowds, ["band", "key"]), "crowds")
+    rows = members.count()
     standing = members.groupBy("first").agg(F.sum("crowd").alias("standing"))
     members = members.drop("crowd").join(standing, "first").withColumn("class", F.col("first")).withColumn("led", F.lit(False))
     edges = work.spark.createDataFrame([], "a bigint, b bigint")
     classes, number, pays = edges.toDF("node", "class"), 0, True
     while True:
         mixed = members.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-        members = work.save(members.join(mixed.select("band", "key"), ["band", "key"]), f"members{number}")
-        if not members.head(1):
+        members = work.save(members.join(mixed.select("band", "key"), ["band", "key"]), f"members{number}", rows)
+        rows = members.count()
+        if not rows:
             return edges, classes
         if not pays:
             found = work.save(_remaining_links(members, texts, similarity, width, work), f"edges{number}")
             edges = edges.union(found)
             return edges, components(edges, work, f"classes{number}") if found.head(1) else classes
         leader = F.max(F.struct("standing", "first", "size", "class")).alias("leader")
-        leaders = work.save(members.where("NOT led").groupBy("band", "key").agg(leader), f"leaders{number}")
+        leaders = work.save(members.where("NOT led").groupBy("band", "key").agg(leader), f"leaders{number}", rows)
         members = members.join(leaders, ["band", "key"], "left")
         # bags of too different sizes can't be similar enough
         close = F.least("size", "leader.size") / F.greatest("size", "leader.size") >= similarity
         met = members.where((F.col("class") != F.col("leader.class")) & close).groupBy("first", F.col("leader.first").alias("other"))
         best = met.agg(F.count("*").alias("bands")).groupBy("first").agg(F.max_by("other", F.struct("bands", "other")).alias("other"))
-        pairs = best.select(F.least("first", "other").alias("a"), F.greatest("first", "other").alias("b")).distinct()
         members = members.withColumn("led", F.col("led") | F.coalesce(F.col("first") == F.col("leader.first"), F.lit(False))).drop("leader")
-        pairs = work.save(pairs, f"pairs{number}")
+        # no pair comes twice: two texts that have not led yet can't both rank above the other
+        pairs = work.save(best.toDF("a", "b"), f"pairs{number}", rows)
         found = work.save(_similar(pairs, texts, similarity, width), f"edges{number}")
         edges, links = edges.union(found), found.count()
         if links:
@@ -157,20 +159,18 @@ def _remaining_links(members: DataFrame, texts: DataFrame, similarity: float, wi
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float, width: int) -> DataFrame:
-    """The pairs (a, b) of doc_ids whose whole texts are similar enough."""
+    """The pairs (a, b) of doc_ids whose whole texts are similar enough; each ``a`` has one pair, ``b`` may have many."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in pieces([whole], "text_b"):
+            for batch in pieces([whole], "text_a"):
                 left, right = (_bags(batch.column(name), width) for name in ("text_a", "text_b"))
                 keep = [weighted_jaccard(x, y) >= similarity for x, y in zip(left, right, strict=True)]
                 yield pa.record_batch(batch.columns[:2], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    known = texts.join(ids, "doc_id").dropDuplicates(["doc_id"])
-    one = known.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    other = known.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    joined = pairs.join(one, "b").join(other, "a").select("a", "b", "text_a", "text_b")
+    one = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").dropDuplicates(["a"])
+    leaders = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")).join(pairs.select("b").distinct(), "b")
+    joined = one.join(leaders.dropDuplicates(["b"]), "b").select("a", "b", "text_a", "text_b")
     return joined.mapInArrow(compare, "a bigint, b bigint")
 
 
@@ -201,15 +201,16 @@ def components(edges: DataFrame, work: Workspace, name: str) -> DataFrame:
     long chains take few rounds.  Each round is written to the shared folder,
     as a table whose name begins with ``name``.
     """
-    both = work.save(edges.union(edges.select("b", "a")).toDF("node", "near").distinct(), f"{name}-both")
+    rows = 2 * edges.count()
+    both = work.save(edges.union(edges.select("b", "a")).toDF("node", "near").distinct(), f"{name}-both", rows)
     labels, count, changed = both.groupBy("node").agg(F.least("node", F.min("near")).alias("class")), 0, True
-    labels = work.save(labels, f"{name}-0")
+    labels = work.save(labels, f"{name}-0", rows)
     while changed:
         near = both.join(labels.toDF("near", "class"), "near").groupBy("node").agg(F.min("class").alias("least"))
         step = labels.join(near, "node").withColumn("least", F.least("least", "class"))
         target = labels.toDF("least", "further")
         step = step.join(target, "least", "left").select("node", F.col("class").alias("old"), F.least("least", "further").alias("class"))
-        step = work.save(step, f"{name}-{count + 1}")
+        step = work.save(step, f"{name}-{count + 1}", rows)
         changed = bool(step.where("old != class").head(1))
         work.drop(f"{name}-{count}")
         labels, count = step.drop("old"), count + 1

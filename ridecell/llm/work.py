@@ -13,6 +13,7 @@ from ridecell.sources.fs import delete_tree
 from ridecell.sources.tables import read_table
 
 _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROWS_A_TASK = 100_000
 
 
 class Workspace:
@@ -27,8 +28,15 @@ class Workspace:
         self.spark = spark
         self.root = run_folder(spark, job)
 
-    def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as the table ``name`` of this run and read it back."""
+    def save(self, df: DataFrame, name: str, rows: int | None = None) -> DataFrame:
+        """Write ``df`` as the table ``name`` of this run and read it back.
+
+        For short rows whose number is known (at most ``rows``), the last step
+        takes as many tasks as they need, instead of a task and a file for each
+        shuffle partition.
+        """
+        if rows is not None:
+            df = df.coalesce(rows // _ROWS_A_TASK + 1)
         before = self.spark.conf.get(_CLEAN_SHUFFLES, None)
         self.spark.conf.set(_CLEAN_SHUFFLES, "true")
         try:
