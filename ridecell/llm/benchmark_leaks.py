@@ -3,7 +3,9 @@
 Words are compared without case and punctuation.  The allowed edits leave some
 short run of an item's words whole, so only stretches around such runs can hold
 the item.  Those that also have enough of the item's words are checked by their
-exact edit distance.  Neither step loses an item, whatever its length.
+exact edit distance.  Neither step loses an item, whatever its length.  Items of
+few words are only looked for unchanged.  Chinese and Japanese characters count
+as words, as their texts have no blanks between words.
 """
 
 from __future__ import annotations
@@ -30,9 +32,17 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 _COMPARED = 1 << 19  # words of stretches compared at a time
 
 
+def _characters_apart(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with blanks around each character from U+3000 to U+9FFF, which UTF-8 begins with the bytes E3 to E9."""
+    at = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    if not len(at):
+        return data, offsets
+    return np.insert(data, np.concatenate([at, at + 3]), 32), offsets + 2 * np.searchsorted(at, offsets)
+
+
 def folded_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of each text without case and punctuation, and each text's first word."""
-    data, offsets = text_bytes(column)
+    data, offsets = _characters_apart(*text_bytes(column))
     folded = _FOLD[data]
     accented = (data[1:] >= 0x80) & (data[1:] <= 0x9E) & (data[:-1] == 0xC3) & (data[1:] != 0x97)
     folded[1:][accented] += 32
@@ -53,12 +63,17 @@ class Items:
     maybe: np.ndarray  # flags by the low bits of the runs' hashes
 
 
-def index_items(rows: list[tuple[int, str]], distance: float, least_words: int) -> Items | None:
-    """Index items of at least ``least_words`` words (none: no index)."""
+def index_items(rows: list[tuple[int, str]], distance: float, exact_below: int) -> list[Items]:
+    """Indexes of all items with a word: one for those that may be edited, one for each length below ``exact_below``."""
     hashes, first = folded_words(pa.array([text for _, text in rows], pa.string()))
-    kept = [(row[0], hashes[a:b]) for row, a, b in zip(rows, first, first[1:]) if b - a >= least_words]
-    if not kept:
-        return None
+    lengths: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for row, a, b in zip(rows, first, first[1:]):
+        if b > a:
+            lengths.setdefault(min(int(b - a), exact_below), []).append((row[0], hashes[a:b]))
+    return [_index(kept, distance if length == exact_below else 0.0) for length, kept in lengths.items()]
+
+
+def _index(kept: list[tuple[int, np.ndarray]], distance: float) -> Items:
     ids, words = zip(*kept, strict=True)
     sizes = np.array([len(x) for x in words])
     edits = np.floor(sizes * distance + 1e-9).astype(np.int64)
@@ -138,33 +153,36 @@ def _matches(items: Items, words: np.ndarray, first: np.ndarray) -> dict[tuple[i
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, distance: float = 0.2, least_words: int = 8, block: int = 20_000
+    docs: DataFrame, items: DataFrame, distance: float = 0.2, exact_below: int = 8, block: int = 20_000, block_bytes: int = 16 << 20
 ) -> DataFrame:
     """doc_id, item_id, edits and last_word for each benchmark item (item_id, text) that a document contains.
 
     An item is contained if a stretch of the document's words is at most
-    ``distance`` of the item's length away from it in word edits.  Items are
-    taken in blocks of about ``block``, each against all whole documents, so the
-    index in a task stays bounded.  Items of fewer than ``least_words`` words, and null texts, match nothing.
+    ``distance`` of the item's length away from it in word edits.  Items of fewer
+    than ``exact_below`` words must be there unchanged.  Items are taken in
+    blocks of about ``block`` items or ``block_bytes`` of text, each against all
+    whole documents, so the index in a task stays bounded.  Null texts and texts
+    without a word match nothing.  Repeated rows give repeated results.
     """
     schema = "doc_id bigint, item_id bigint, edits bigint, last_word bigint"
-    blocks = items.count() // block + 1
+    size = items.agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    blocks = max(size.rows // block, size.bytes // block_bytes) + 1
     found = docs.sparkSession.createDataFrame([], schema)
     for number in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number).where("text IS NOT NULL")
-        index = index_items([(x.item_id, x.text) for x in part.select("item_id", "text").collect()], distance, least_words)
-        if index is None:
+        index = index_items([(x.item_id, x.text) for x in part.select("item_id", "text").collect()], distance, exact_below)
+        if not index:
             continue
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            items = shared.value
             for batch in pieces(batches, "text"):
                 hashes, first = folded_words(batch.column("text"))
-                ids, found = batch.column("doc_id").to_pylist(), _matches(items, hashes, first)
+                ids = batch.column("doc_id").to_pylist()
                 rows = [
                     {"doc_id": ids[t], "item_id": items.ids[i], "edits": edits, "last_word": stop}
-                    for (t, i), (edits, stop) in found.items()
+                    for items in shared.value
+                    for (t, i), (edits, stop) in _matches(items, hashes, first).items()
                 ]
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([(x, pa.int64()) for x in ("doc_id", "item_id", "edits", "last_word")]))
 

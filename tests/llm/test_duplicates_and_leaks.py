@@ -70,7 +70,7 @@ def test_copies_that_resemble_only_their_original_join_its_class(spark):
 
 
 def test_planted_items_are_found_and_others_left_alone(spark):
-    items = [(i, prose(500 + i, 25 + i)) for i in range(6)] + [(90, None), (91, ""), (92, "the of a")]
+    items = [(i, prose(500 + i, 25 + i)) for i in range(6)] + [(90, None), (91, ""), (92, "!?")]
     changed = items[3][1].split(" ")
     changed[4] = "another"
     del changed[17]
@@ -94,3 +94,21 @@ def test_items_of_any_length_are_found_at_the_edit_limit(spark):
         docs.append((i, f"{prose(i, 40)} {' '.join(words)} {prose(i + 100, 40)}", ""))
     found = find_leaks(frame(spark, docs), spark.createDataFrame(items, "item_id bigint, text string")).collect()
     assert sorted((row.doc_id, row.item_id) for row in found) == [(i, i) for i in range(60)]
+
+
+def test_short_items_and_scripts_without_blanks_are_found(spark):
+    # made up for the test
+    items = [(1, "Yes"), (2, "capital of France?"), (3, "水は何度で沸騰しますか"), (4, "七つの海"), (5, "one two three four five six seven")]
+    docs = [
+        (1, "the CAPITAL of france is", ""),
+        (2, "the capital of all France", ""),
+        (3, "問題：水は何度で沸騰しましたか。", ""),
+        (4, "彼は七つの海を渡った。yes", ""),
+        (5, "彼は七つの山を渡った", ""),
+        (6, "one two three four 5 six seven", ""),
+        (7, "zero one two three four five six seven eight. one two three four five six seven", ""),
+    ]
+    table = spark.createDataFrame(items, "item_id bigint, text string")
+    for block_bytes in (1 << 20, 20):
+        found = find_leaks(frame(spark, docs), table, block_bytes=block_bytes).collect()
+        assert sorted((row.doc_id, row.item_id, row.edits) for row in found) == [(1, 2, 0), (3, 3, 2), (4, 1, 0), (4, 4, 0), (7, 5, 0)]
