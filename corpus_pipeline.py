@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridecell.llm.benchmark_leaks import find_leaks
 from ridecell.llm.near_duplicates import near_duplicates
 from ridecell.llm.quality_rules import rejected_documents
-from ridecell.llm.sampled_pieces import sample_pieces
+from ridecell.llm.sampled_pieces import decode_pieces, sample_pieces
 from ridecell.llm.shared_passages import remove_shared_passages
 from ridecell.llm.vocabulary import tokenizer_file
 from ridecell.llm.work import Workspace, documents
@@ -46,8 +46,9 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sampled piece ids of every document left; they decode to its exact text."""
-    return sample_pieces(docs, tokenizer_file("piece_bpe_32k.model"))
+    """Sampled piece ids of every document left, and the text that these ids decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    return decode_pieces(sample_pieces(docs, model), model)
 
 
 STAGES = [
