@@ -109,7 +109,8 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     while count:
         if width & size:
             part = span[..., at : at + count]
-            out = part.copy() if out is None else _folded(out, part)
+            # the constant tells ``out`` from the first half of ``part``, else the two could change places
+            out = part.copy() if out is None else _folded(out + np.uint64(_BASE), part)
             at += size
         size *= 2
         if size > width:

@@ -10,6 +10,7 @@ import numpy as np
 from ridecell.llm.repeated_text import remove_repeated_text
 from ridecell.llm.shared_passages import remove_shared_passages
 from ridecell.llm.suffix_order import sorted_windows
+from ridecell.llm.words import window_hashes
 from tests.llm.rows import frame, made_documents
 
 
@@ -57,6 +58,27 @@ def test_shared_passages_equal_brute_force(spark):
         assert found[doc_id].shard == "clash"
 
 
+def test_windows_that_differ_in_order_have_different_hashes():
+    for width in range(2, 65):
+        values = np.arange(width, dtype=np.uint32)
+        rows = np.array([values, *(np.roll(values, i) for i in range(1, width)), *(_swapped(values, i) for i in range(width - 1))])
+        distinct = len(np.unique(rows, axis=0))
+        assert len(np.unique(window_hashes(rows, width))) == distinct, width
+
+
+def _swapped(values, i):
+    out = values.copy()
+    out[[i, i + 1]] = out[[i + 1, i]]
+    return out
+
+
+def test_passages_that_start_with_two_words_in_another_order_are_no_copies(spark):
+    words = [f"word{i}" for i in range(35)]
+    texts = [" ".join(words), " ".join([words[1], words[0], *words[2:]])]
+    found = remove_shared_passages(frame(spark, [(i, text, "x") for i, text in enumerate(texts)])).collect()
+    assert sorted((row.doc_id, row.text, row.n_removed) for row in found) == [(0, texts[0], 0), (1, texts[1], 0)]
+
+
 def test_empty_tables(spark):
     assert remove_repeated_text(frame(spark, [])).count() == 0
     assert remove_shared_passages(frame(spark, [])).count() == 0
