@@ -155,6 +155,10 @@ def _listed(spans: Column) -> Column:
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Identifiers of every document by kind, a digest of where they lie, and all spans of personal data."""
     found = find_personal_data(documents(spark, folder))
-    counts = [F.size(F.filter("spans", lambda x, i=i: x["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(PATTERNS)]
+
+    def count(kind: str) -> Column:
+        # a second parameter of the function, even one with a default, would get the span's place in the list
+        return F.size(F.filter("spans", lambda span: span["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
     base = F.filter("spans", lambda x: x["kind"] < len(PATTERNS))
-    return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, PATTERNS), F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

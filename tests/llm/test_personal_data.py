@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from ridecell.llm.personal_data import KINDS, find_personal_data, sanitised
+from ridecell.llm.personal_data import KINDS, find_personal_data, personal_data_report, sanitised
 from tests.llm.rows import frame, prose
 
 PLAIN = {
@@ -54,6 +54,14 @@ def test_identifiers_equal_plain_patterns(spark):
     assert spans == {doc_id: plain_spans(text) for doc_id, text, _ in rows}
 
 
+def test_report_counts_identifiers_by_kind(spark, tmp_path):
+    texts = ["1.2.3.4 and 5.6.7.8", "a@b.c, 4539 1488 0343 6467", "+1 (017) 555-7713 x@y.z 10.0.0.1 q@y.z", *ODD]
+    frame(spark, [(i, text, "x") for i, text in enumerate(texts)]).write.parquet(f"{tmp_path}/documents.parquet")
+    for row in personal_data_report(spark, str(tmp_path)).collect():
+        kinds = [kind for _, kind, _ in plain_spans(texts[row.doc_id])]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [kinds.count(i) for i in range(4)], row.doc_id
+
+
 def test_words_that_give_an_identifier_away(spark):
     mail = "q.finch@mail.example.com"
     texts = [f"{prose(i, 30)} Write to Quillfeather {prose(i + 50, 2)} {mail} the river {prose(i, 9)}" for i in range(4)]
