@@ -73,6 +73,24 @@ def merge_units(*states: DataFrame) -> DataFrame:
     )
 
 
+def states_in_turn(state: DataFrame, units: DataFrame, turns: int) -> DataFrame:
+    """Unit state after each of several batches, marked by ``turn``.
+
+    ``units`` has the ``turn`` (1 to ``turns``) of each batch; the state of a turn
+    holds the batches up to it.  Each key's running totals are repeated for
+    the turns that leave them as they are.
+    """
+    columns = ["turn", *UNIT_STATE_COLUMNS]
+    both = state.withColumn("turn", F.lit(0).cast("long")).select(*columns).unionByName(units.select(*columns))
+    totals = ["total_trips", *UNITS.values()]
+    summed = both.groupBy("turn", *GOLD_KEY).agg(*[F.sum(c).alias(c) for c in totals])
+    by_turn = Window.partitionBy(*GOLD_KEY).orderBy("turn")
+    so_far = by_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first, last = F.greatest("turn", F.lit(1)), F.lead("turn", 1, turns + 1).over(by_turn) - 1
+    running = summed.select(*GOLD_KEY, first.alias("first"), last.alias("last"), *[F.sum(c).over(so_far).alias(c) for c in totals])
+    return running.where("first <= last").withColumn("turn", F.explode(F.sequence("first", "last"))).select(*columns)
+
+
 def without_units(state: DataFrame, removed: DataFrame) -> DataFrame:
     """Unit state after taking out the units of rows that it contains (one row per key on both sides).
 
@@ -99,22 +117,24 @@ def units_to_state(units: DataFrame) -> DataFrame:
     )
 
 
-def gold_from_units(units: DataFrame) -> DataFrame:
+def gold_from_units(units: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The Gold rule: the state plus rounded averages and the running average fare.
 
     Each average is its total divided by ``total_trips`` (null fares count in
     the divisor), rounded half up to 2 decimals from the exact quotient.  The
     running average of a row is, within its cell and over hours up to its own,
     the sum of fare totals divided by the sum of trips: a trip-weighted average
-    that is null while every fare total so far is null.
+    that is null while every fare total so far is null.  With ``by``, each of its
+    values marks a state of its own.
     """
     by_cell = (
-        Window.partitionBy("start_geo_hash")
+        Window.partitionBy(*by, "start_geo_hash")
         .orderBy("pickup_hour")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     fare_units = UNITS["total_fare"]
     return units.select(
+        *by,
         *GOLD_KEY,
         "total_trips",
         *[F.col(u).cast(T.DoubleType()).alias(t) for t, u in UNITS.items()],
@@ -123,7 +143,7 @@ def gold_from_units(units: DataFrame) -> DataFrame:
             for avg, total in AVERAGES.items()
         ],
         rounded_ratio(F.sum(fare_units).over(by_cell), F.sum("total_trips").over(by_cell)).alias("running_avg_fare"),
-    ).select(*GOLD_COLUMNS)
+    ).select(*by, *GOLD_COLUMNS)
 
 
 # Public operators in the stored (double) layout.

@@ -28,6 +28,10 @@ from ridecell.sources.gold_store import GoldStore
 from ridecell.sources.silver_store import append_silver, stored_id
 
 
+# Batches whose Silver rows and Gold snapshots are written by the same jobs.
+BATCHES_A_JOB = 64
+
+
 @dataclass(frozen=True)
 class StorePaths:
     """Where one deployment keeps Silver and Gold, and the state Gold starts from."""
@@ -79,14 +83,18 @@ def process_file_group(
     paths: StorePaths,
     names: list[str],
     grid: HexGrid = DEFAULT_GRID,
+    commit_each: bool = False,
 ) -> int | None:
     """Apply several landed batch files in one Gold commit; returns the version, or None.
 
     Files already applied are left out, so a replayed group adds only what is
     new.  Each file's Silver rows are written under its own name as batch id
     (dynamic partition overwrite), and the commit records every name, so later
-    replays of single files are recognised too.  Meant for backfills of many
-    small files, where one commit per file would be the bottleneck.
+    replays of single files are recognised too.
+
+    With ``commit_each``, every file gets a Gold snapshot and a commit of its own, in the
+    order of ``names``, as if the files had been applied one by one; returns the
+    last version.
     """
     use_utc(spark)
     store = paths.gold_store(spark)
@@ -100,6 +108,11 @@ def process_file_group(
     silver = to_silver(rows, grid, carry=("batch_file",)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_silver(silver, paths.silver, ids)
+        if commit_each:
+            turn = F.array_position(F.array(*map(F.lit, todo)), F.col("batch_file"))
+            units = gold.batch_units(silver, ["batch_file"]).withColumn("turn", turn)
+            states = gold.states_in_turn(gold.state_units(store.read_state()), units, len(todo))
+            return store.publish_in_turn(gold.gold_from_units(states, ["turn"]), todo)
         state = gold.merge_units(gold.state_units(store.read_state()), gold.batch_units(silver))
         return store.publish(gold.gold_from_units(state), todo)
     finally:
@@ -135,6 +148,9 @@ def apply_landed_batches(
     each batch (or after each group of ``group_size`` files), so a stop at
     any point resumes with the next unapplied batch.  Re-landed names and
     empty files change nothing.
+
+    The jobs that write Silver and Gold take ``BATCHES_A_JOB`` batches at a time.  If one
+    fails, its batches are applied singly, so that only the faulty one and those after it are left.
     """
     todo = list(batches) if batches is not None else pending_batches(spark, landing_log, paths)
     with by_batch_file(bronze.where(F.col("batch_file").isin(todo))) as files:
@@ -142,6 +158,11 @@ def apply_landed_batches(
             for i in range(0, len(todo), group_size):
                 process_file_group(spark, files, paths, list(dict.fromkeys(todo[i : i + group_size])), grid)
         else:
-            for name in todo:
-                process_batch(spark, files.where(F.col("batch_file") == F.lit(name)), paths, name, grid)
+            for i in range(0, len(todo), BATCHES_A_JOB):
+                names = list(dict.fromkeys(todo[i : i + BATCHES_A_JOB]))
+                try:
+                    process_file_group(spark, files, paths, names, grid, commit_each=True)
+                except Exception:
+                    for name in names:
+                        process_batch(spark, files.where(F.col("batch_file") == F.lit(name)), paths, name, grid)
     return paths.gold_store(spark).read_gold()

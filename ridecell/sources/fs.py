@@ -27,7 +27,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs_and_path(spark, path)
     if not fs.exists(p):
         return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
+    jvm = spark.sparkContext._jvm
+    # one call for all names, since each call to the JVM takes as long as a small listing
+    found = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(p))
+    paths = jvm.scala.runtime.ScalaRunTime.genericWrapArray(found).mkString("\0")
+    return [path.rpartition("/")[2] for path in paths.split("\0")] if paths else []
 
 
 def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:

@@ -3,6 +3,7 @@
 Layout under the store root::
 
     snapshots/<version>-<token>/   Gold as written by one publish (Parquet)
+    snapshots/<versions>/snapshot=<version>-<token>/  the same, of versions written together
     _applied/<batch id>/<v>-<token> marker: the batch came into snapshot <v>-<token>,
                                    or left it if the name ends in ``-withdrawn``
     _commits/<version>.json        commit record: snapshot folder, batch ids
@@ -214,6 +215,35 @@ class GoldStore:
         token = uuid.uuid4().hex[:12]
         snapshot = f"snapshots/{version:09d}-{token}"
         gold.select(*GOLD_COLUMNS).write.mode("errorifexists").parquet(f"{self.root}/{snapshot}")
+        self._commit(version, snapshot, batch_ids, withdrawn, self._commit_path(version))
+        return version
+
+    def publish_in_turn(self, gold: DataFrame, batch_ids: list[str]) -> int:
+        """Commit a version after each batch; returns the last.
+
+        ``gold`` holds the Gold after each batch, marked by ``turn`` (1 for the first
+        batch).  All snapshots are written in one job, each in a folder of its own,
+        and then committed one after the other.
+        """
+        before = self.latest_version() or 0
+        token = uuid.uuid4().hex[:12]
+        folder = f"snapshots/{before + 1:09d}-to-{before + len(batch_ids):09d}-{token}"
+        name = F.format_string(f"%09d-{token}", F.col("turn") + before)
+        tasks = min(len(batch_ids), self.spark.sparkContext.defaultParallelism)
+        rows = gold.select(name.alias("snapshot"), *GOLD_COLUMNS).repartition(tasks, "snapshot")
+        rows.write.mode("errorifexists").partitionBy("snapshot").parquet(f"{self.root}/{folder}")
+        written = set(fs.list_names(self.spark, f"{self.root}/{folder}"))
+        commits = self.commits_dir
+        for version, batch_id in enumerate(batch_ids, before + 1):
+            snapshot = f"snapshot={version:09d}-{token}"
+            if snapshot not in written:  # no Gold yet
+                self.spark.createDataFrame([], GOLD_SCHEMA).write.parquet(f"{self.root}/{folder}/{snapshot}")
+            self._commit(version, f"{folder}/{snapshot}", [batch_id], [], f"{commits}/{version:09d}.json")
+        return before + len(batch_ids)
+
+    def _commit(self, version: int, snapshot: str, batch_ids: Iterable[str], withdrawn: Iterable[str], path: str) -> None:
+        """Leave the batches' markers, then name the written snapshot as ``version``."""
+        token = snapshot.rpartition("-")[2]
         record = {
             "version": version,
             "snapshot": snapshot,
@@ -224,5 +254,4 @@ class GoldStore:
         for ids, end in ((record["batches"], ""), (record["withdrawn"], "-withdrawn")):
             for batch_id in ids:
                 fs.touch(self.spark, f"{self._marker_dir(batch_id)}/{version:09d}-{token}{end}")
-        fs.write_text_atomically(self.spark, self._commit_path(version), json.dumps(record, sort_keys=True))
-        return version
+        fs.write_text_atomically(self.spark, path, json.dumps(record, sort_keys=True))

@@ -78,6 +78,29 @@ def test_rounding_ties_go_up(spark):
     assert gold.gold_from_units(units).first().avg_fare == 0.02
 
 
+def test_batches_written_together_get_a_version_each(spark, tmp_path):
+    batches = [[(8, 10.0), (9, 100.0)], [], [(8, 30.0), (11, None)], [(11, 2.5)]]
+    units = [gold.batch_units(_silver_rows(spark, rows)) if rows else None for rows in batches]
+    start = gold.batch_units(_silver_rows(spark, [(8, 5.0), (3, None)]))
+    marked = [u.withColumn("turn", F.lit(i).cast("long")) for i, u in enumerate(units, 1) if u is not None]
+    states = gold.states_in_turn(start, marked[0].unionByName(marked[1]).unionByName(marked[2]), len(batches))
+    store = GoldStore(spark, str(tmp_path / "gold"))
+    assert store.publish_in_turn(gold.gold_from_units(states, ["turn"]), list("abcd")) == 4
+    assert store.versions() == [1, 2, 3, 4] and all(map(store.is_applied, "abcd"))
+    assert len(fs.list_names(spark, f"{store.root}/snapshots")) == 1
+    for version in store.versions():
+        so_far = gold.merge_units(start, *[u for u in units[:version] if u is not None])
+        assert rows_of_spark(store.read_gold(version)) == rows_of_spark(gold.gold_from_units(so_far)), version
+
+
+def test_versions_written_together_may_be_empty(spark, tmp_path):
+    nothing = gold.batch_units(_silver_rows(spark, [(8, 1.0)])).where("false")
+    states = gold.states_in_turn(nothing, nothing.withColumn("turn", F.lit(1).cast("long")), 2)
+    store = GoldStore(spark, str(tmp_path / "gold"))
+    store.publish_in_turn(gold.gold_from_units(states, ["turn"]), ["a", "b"])
+    assert store.versions() == [1, 2] and store.read_gold().count() == 0
+
+
 def _gold_rows(store):
     return rows_of_spark(store.read_gold())
 
