@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridecell.schemas import BRONZE_COLUMNS
+from ridecell.sources.fs import files_and_bytes
 
 TRIP_RECORDS = "trip_records"
 BATCH_FILES = "batch_files"
@@ -12,6 +13,8 @@ PENDING_TRIPS = "pending_trips"
 SUMMARY_STATE = "summary_state"
 INBOX_FILES = "inbox_files"
 GOLD_COMMITS = "gold_commits"
+# Compressed input that one task of a spread table gets: some 300,000 trips.
+TASK_BYTES = 16 << 20
 
 
 def table_path(folder: str, name: str) -> str:
@@ -22,18 +25,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, size: int = 0) -> DataFrame:
     """``df`` over at least the session's default parallelism.
 
     A scan yields one task per file split, and a Parquet row group cannot be
     split, so a dataset of a few large row groups would run its per-row work
     (parsing, hashing, trigonometry) on a few cores.  Only then are the rows
     spread round-robin; inputs of many files are returned unchanged, without
-    a shuffle.
+    a shuffle.  With the input's ``size`` in bytes, a task gets ``TASK_BYTES`` at most,
+    however large the input is.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        return df.repartition(max(target, -(-size // TASK_BYTES)))
     return df
 
 
@@ -44,4 +48,4 @@ def read_trip_records(spark: SparkSession, folder: str, balance: bool = False) -
     for jobs with heavy per-row work.
     """
     df = read_table(spark, folder, TRIP_RECORDS).select(*BRONZE_COLUMNS)
-    return spread(df) if balance else df
+    return spread(df, files_and_bytes(spark, table_path(folder, TRIP_RECORDS))[1]) if balance else df

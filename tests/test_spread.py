@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ridecell.sources.tables import spread
+from ridecell.sources.tables import TASK_BYTES, spread
 
 
 def test_many_splits_are_left_alone(spark):
@@ -15,3 +15,9 @@ def test_one_split_is_spread_without_losing_rows(spark):
     out = spread(df)
     assert out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert sorted(r.id for r in out.collect()) == list(range(1000))
+
+
+def test_large_inputs_get_more_tasks_than_cores(spark):
+    out = spread(spark.range(0, 1000, numPartitions=1), 100 * TASK_BYTES + 1)
+    assert out.rdd.getNumPartitions() == max(101, spark.sparkContext.defaultParallelism)
+    assert out.count() == 1000
