@@ -25,8 +25,8 @@ from pyspark import StorageLevel
 from ridecell.session import run_folder
 
 SPLITS = ("train", "validation", "test")
-# Rows that one task sorts and numbers: a few hundred MB of model rows.
-ROWS_PER_PARTITION = 2_000_000
+# Rows that one task sorts and numbers: some 100 MB of model rows.
+ROWS_PER_PARTITION = 500_000
 _TIE, _PART, _POS = "__tie", "__part", "__pos"
 
 
