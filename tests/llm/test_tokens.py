@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from tokenizers import Tokenizer
 
-from ridecell.llm import simple8b
+from ridecell.llm import sampled_pieces, simple8b
 from ridecell.llm.sampled_pieces import decode_pieces, sample_pieces
 from ridecell.llm.token_counts import count_tokens
 from ridecell.llm.token_files import read_token_files, with_starts, write_token_files
@@ -48,3 +48,15 @@ def test_sampled_pieces_decode_and_repeat(spark):
     other = {row.doc_id: row.pieces for row in sample_pieces(frame(spark), model, seed=1).collect()}
     assert first == again != other
     assert sample_pieces(frame(spark, []), model).count() == 0
+
+
+def test_pieces_do_not_depend_on_how_a_word_was_prepared(monkeypatch):
+    # made-up words, short and long, some with characters that have no piece
+    texts = [text or "" for _, text, _ in made_documents()] + ["ab " + "unbelievably," * 9 + " \U0001f600x the. end"]
+    keys = np.arange(1, len(texts) + 1).astype(np.uint64)
+    model = tokenizer_file("piece_bpe_32k.model")
+    together = sampled_pieces.Lattices(model, 0.5).sample(texts, keys)
+    monkeypatch.setattr(sampled_pieces, "_SHORT_UNIT", 0)
+    singly = sampled_pieces.Lattices(model, 0.5).sample(texts, keys)
+    assert [x.tolist() for x in together] == [x.tolist() for x in singly]
+    assert [sampled_pieces.PieceTexts(model).decode(x) for x in together] == texts
