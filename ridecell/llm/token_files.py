@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ridecell.llm import simple8b
 from ridecell.llm.vocabulary import chunk_ids, tokenizer_file
-from ridecell.llm.work import Workspace, documents, pieces
+from ridecell.llm.work import Workspace, documents, job_settings, pieces
 
 HEADER = np.dtype([("doc_id", "<i8"), ("ids", "<u4"), ("blocks", "<u4"), ("words", "<u4")])
 
@@ -50,7 +50,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
             yield pa.record_batch({"record": pa.array(rows, pa.binary())})
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(records, "record binary").select(F.col("record").cast("string")).write.option("maxRecordsPerFile", FILE_DOCUMENTS).text(path)
+    with job_settings(docs.sparkSession):
+        coded = ordered.mapInArrow(records, "record binary").select(F.col("record").cast("string"))
+        coded.write.option("maxRecordsPerFile", FILE_DOCUMENTS).text(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,9 +14,31 @@ from ridecell.sources.fs import delete_tree
 from ridecell.sources.tables import read_table
 
 _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_A_TASK = 100_000
 
 
+@contextmanager
+def job_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for a job that writes documents, put back afterwards.
+
+    Shuffle files go as soon as the job ends.  Python workers get at most some 4 MB at a
+    time, since Spark's own limit of 10,000 long texts takes many times that in each task.
+    """
+    wanted = {_CLEAN_SHUFFLES: "true", _BATCH_BYTES: "4m"}
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 class Workspace:
     """Written tables of one run.
 
@@ -37,15 +60,8 @@ class Workspace:
         """
         if rows is not None:
             df = df.coalesce(rows // _ROWS_A_TASK + 1)
-        before = self.spark.conf.get(_CLEAN_SHUFFLES, None)
-        self.spark.conf.set(_CLEAN_SHUFFLES, "true")
-        try:
+        with job_settings(self.spark):
             df.write.parquet(f"{self.root}/{name}")
-        finally:
-            if before is None:
-                self.spark.conf.unset(_CLEAN_SHUFFLES)
-            else:
-                self.spark.conf.set(_CLEAN_SHUFFLES, before)
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
 
     def drop(self, *names: str) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from ridecell.llm import sampled_pieces, simple8b
@@ -10,6 +11,7 @@ from ridecell.llm.sampled_pieces import decode_pieces, sample_pieces
 from ridecell.llm.token_counts import count_tokens
 from ridecell.llm.token_files import read_token_files, with_starts, write_token_files
 from ridecell.llm.vocabulary import tokenizer_file
+from ridecell.llm.work import Workspace
 from tests.llm.rows import frame, made_documents
 
 
@@ -38,6 +40,16 @@ def test_files_and_counts_match_the_library(spark, tmp_path):
     assert found.keys() == ids.keys()
 
 
+def test_python_workers_get_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"bytes": [batch.nbytes]})
+
+    texts = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "repeat('made up ', 1000) AS text")
+    found = Workspace(spark, "batches").save(texts.mapInArrow(sizes, "bytes bigint"), "sizes")
+    assert found.agg({"bytes": "max"}).first()[0] < 6 << 20
+
+
 def test_sampled_pieces_decode_and_repeat(spark):
     model = tokenizer_file("piece_bpe_32k.model")
     pieces = sample_pieces(frame(spark), model)
