@@ -9,18 +9,21 @@ restart with the same id, which ``process_batch`` skips.  There is no
 watermark: the summary is by hour of day over all dates, so late rows are
 always accepted and the state stays bounded by cells x 24.
 
-With a quarantine folder, a failing micro-batch is split into its files, each
-under an id of its own that does not depend on the micro-batch.  Each file is
-retried, and a file that still fails has its rows stored with the error text
+With a quarantine folder, a failing micro-batch is halved until few files are left
+around the failing one, so that one bad file among hundreds costs some twenty
+commits instead of one for each file.  These few are applied singly.  Parts and files
+have ids of their own that do not depend on the micro-batch.  A single file is
+retried, and one that still fails has its rows stored with the error text
 in the quarantine table, its Silver rows removed, and the stream goes on with
 the next files.  A file that cannot be read at all leaves its path and error in
-a table beside it (``unreadable_files``).  After a stop between two files, the
-replay goes on file by file and repeats neither Gold totals nor quarantined rows.
+a table beside it (``unreadable_files``).  After a stop between two parts, the
+replay goes on with the next and repeats neither Gold totals nor quarantined rows.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import traceback
 from collections.abc import Callable
 
@@ -36,6 +39,9 @@ from ridecell.streaming.ingest import inbox_paths
 
 Process = Callable[[SparkSession, DataFrame, StorePaths, str], object]
 
+# A failing group of at most this many files is applied file by file.
+FEW_FILES = 8
+
 
 def stream_id(checkpoint: str) -> str:
     return hashlib.sha1(checkpoint.rstrip("/").encode("utf-8")).hexdigest()[:12]
@@ -82,6 +88,27 @@ def file_batch_id(stream: str, source: str) -> str:
     return f"{stream}-file-{hashlib.sha1(source.encode('utf-8')).hexdigest()[:16]}"
 
 
+def part_batch_id(stream: str, files: list[str]) -> str:
+    """Id under which some landed files of a stream are applied together, or that of a single file."""
+    if len(files) == 1:
+        return file_batch_id(stream, files[0])
+    return f"{stream}-files-{hashlib.sha1(json.dumps(files).encode('utf-8')).hexdigest()[:16]}"
+
+
+def smaller_parts(files: list[str]) -> list[list[str]]:
+    """What a failing group of files is split into: its halves, or single files if there are few."""
+    if len(files) <= FEW_FILES:
+        return [[source] for source in files]
+    middle = len(files) // 2
+    return [files[:middle], files[middle:]]
+
+
+def _all_parts(files: list[str]) -> list[list[str]]:
+    """Every part that splitting ``files`` again and again can give."""
+    parts = smaller_parts(files) if len(files) > 1 else []
+    return parts + [smaller for part in parts for smaller in _all_parts(part)]
+
+
 def apply_files(
     spark: SparkSession,
     files: list[str],
@@ -103,18 +130,28 @@ def apply_files(
     store = paths.gold_store(spark)
     if store.is_applied(together):
         return
-    # Files applied one by one before a stop must not be counted again with the others.
-    if len(files) > 1 and not any(store.is_applied(file_batch_id(stream, source)) for source in files):
-        ok, _, _ = _attempt(lambda: process(spark, read(*files), paths, together), 0)
-        if ok:
+    ids = {part_batch_id(stream, part) for part in [files, *_all_parts(files)]}
+    done = {part_id for part_id in ids if store.is_applied(part_id)}
+
+    def apply(part: list[str], part_id: str) -> None:
+        if part_id in done:
+            return
+        if len(part) == 1:
+            ok, error, attempts = _attempt(lambda: process(spark, read(*part), paths, part_id), retries)
+            if not ok:
+                remove_batch(spark, paths.silver, part_id)
+                _quarantine(read(*part), quarantine, part_id, part[0], error, attempts)
             return
-        remove_batch(spark, paths.silver, together)
-    for source in files:
-        file_id = file_batch_id(stream, source)
-        ok, error, attempts = _attempt(lambda: process(spark, read(source), paths, file_id), retries)
-        if not ok:
-            remove_batch(spark, paths.silver, file_id)
-            _quarantine(read(source), quarantine, file_id, source, error, attempts)
+        # What was applied in smaller parts before a stop must not be counted again with the others.
+        if not any(part_batch_id(stream, smaller) in done for smaller in _all_parts(part)):
+            ok, _, _ = _attempt(lambda: process(spark, read(*part), paths, part_id), 0)
+            if ok:
+                return
+            remove_batch(spark, paths.silver, part_id)
+        for smaller in smaller_parts(part):
+            apply(smaller, part_batch_id(stream, smaller))
+
+    apply(files, together if len(files) > 1 else part_batch_id(stream, files))
 
 
 def stream_to_gold(

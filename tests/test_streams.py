@@ -70,6 +70,34 @@ def test_replay_after_a_stop_between_files_counts_each_once(spark, tables_small,
     assert spark.read.parquet(quarantine).count() == held > 0
 
 
+def test_one_bad_file_does_not_make_all_others_come_singly(spark, tables_small, tmp_path, folders):
+    inbox, _, _ = folders
+    files = [os.path.join(inbox, f"batch_{i:07d}.parquet") for i in range(18)]
+    for i, path in enumerate(files):
+        land(tables_small, inbox, os.path.basename(path), i * 20, i * 20 + 19)
+    calls = []
+
+    def failing(spark, rows, paths, batch_id):
+        calls.append(batch_id)
+        if len(calls) == stop_at:
+            raise KeyboardInterrupt("a stop made up for this test")
+        if any(name.endswith("batch_0000001.parquet") for name in rows.inputFiles()):
+            raise RuntimeError("made to fail")
+        return process_batch(spark, rows, paths, batch_id)
+
+    whole = StorePaths.under(str(tmp_path / "whole"))
+    process_batch(spark, spark.read.parquet(*files[:1], *files[2:]), whole, "all but one")
+    expected = rows_of_spark(whole.gold_store(spark).read_gold())
+    paths, quarantine, stop_at = StorePaths.under(str(tmp_path / "store")), str(tmp_path / "held"), 9
+    with pytest.raises(KeyboardInterrupt):
+        apply_files(spark, files, "s", 0, paths, failing, quarantine, retries=0)
+    stop_at = None
+    apply_files(spark, files, "s", 0, paths, failing, quarantine, retries=0)
+    assert rows_of_spark(paths.gold_store(spark).read_gold()) == expected
+    assert spark.read.parquet(quarantine).count() == 20
+    assert len(calls) < len(files)
+
+
 def test_unreadable_file_is_noted_and_the_next_are_applied(spark, tables_small, tmp_path, folders):
     inbox, _, checkpoint = folders
     land(tables_small, inbox, "batch_0000001.parquet", 0, 99)
