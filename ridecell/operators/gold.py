@@ -79,9 +79,13 @@ def states_in_turn(state: DataFrame, units: DataFrame, turns: int) -> DataFrame:
     ``units`` has the ``turn`` (1 to ``turns``) of each batch; the state of a turn
     holds the batches up to it.  Each key's running totals are repeated for
     the turns that leave them as they are.
+
+    The rows are few until they are repeated for every turn.  They are dealt out by cell
+    before that, over all cores, and no later step on a cell has to move them again.
     """
     columns = ["turn", *UNIT_STATE_COLUMNS]
     both = state.withColumn("turn", F.lit(0).cast("long")).select(*columns).unionByName(units.select(*columns))
+    both = both.repartition(both.sparkSession.sparkContext.defaultParallelism, "start_geo_hash")
     totals = ["total_trips", *UNITS.values()]
     summed = both.groupBy("turn", *GOLD_KEY).agg(*[F.sum(c).alias(c) for c in totals])
     by_turn = Window.partitionBy(*GOLD_KEY).orderBy("turn")

@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from ridecell.operators import gold
 from ridecell.operators.occupancy import trips_under_way
 from ridecell.operators.ranking import ROWS_PER_PARTITION, partitions_for
 from ridecell.operators.silver import to_silver
@@ -95,3 +96,15 @@ def test_one_batch_reads_only_its_own_files(spark, tables_small):
         assert "PartitionFilters: [isnotnull(batch_file" in batch._jdf.queryExecution().toString()
         assert batch.count() == bronze.where(F.col("batch_file") == name).count()
         assert files.count() == bronze.count()
+
+
+def test_states_of_several_batches_are_spread_over_the_cores(spark):
+    columns = "start_geo_hash string, pickup_hour int, total_trips long, total_fare double, " + (
+        "total_recorded_distance double, total_haversine_distance double"
+    )
+    state = gold.state_units(spark.createDataFrame([(f"cell{i}", 1, 1, 2.0, 3.0, 4.0) for i in range(50)], columns))
+    units = state.withColumn("turn", F.lit(2).cast("long"))
+    states = gold.states_in_turn(state, units, 3)
+    assert {r.turn: r.n for r in states.groupBy("turn").agg(F.sum("total_trips").alias("n")).collect()} == {1: 50, 2: 100, 3: 100}
+    if spark.sparkContext.defaultParallelism > 1:
+        assert states.select(F.spark_partition_id()).distinct().count() > 1
