@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridecell.operators.features import InvalidModelInput, check_trip_table, prepare_rows
 from ridecell.plans.modelling import validate_trip_table
-from ridecell.plans.training import evaluate, predict, train
+from ridecell.plans.training import evaluate, fit_layout, predict, train
 from ridecell.schemas import FEATURE_COLUMNS, POST_TRIP_COLUMNS, SILVER_SCHEMA
 from ridecell.sources.models import check_run_id, load_model
 
@@ -123,3 +123,10 @@ def test_validate_report(spark, tables_mid):
     assert got["pending"] == (True, [])
     assert got["pending_fare"] == (False, ["Fare_Amt"])
     assert got["raw"] == (False, ["haversine_miles", "pickup_month", "start_time"])
+
+
+def test_each_core_gets_as_many_parts_of_the_training_rows(spark, monkeypatch):
+    monkeypatch.setattr("ridecell.operators.ranking.ROWS_PER_PARTITION", 10)
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(10 * cores + 1).withColumnRenamed("id", "row_number")
+    assert fit_layout(rows).rdd.getNumPartitions() == 2 * cores
