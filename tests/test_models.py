@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ridecell.operators.features import InvalidModelInput, check_trip_table, prepare_rows
 from ridecell.plans.modelling import validate_trip_table
-from ridecell.plans.training import evaluate, fit_layout, predict, train
+from ridecell.plans import training
+from ridecell.plans.training import evaluate, fit_layout, predict, select_model, train
 from ridecell.schemas import FEATURE_COLUMNS, POST_TRIP_COLUMNS, SILVER_SCHEMA
 from ridecell.sources.models import check_run_id, load_model
 
@@ -130,3 +131,16 @@ def test_each_core_gets_as_many_parts_of_the_training_rows(spark, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     rows = spark.range(10 * cores + 1).withColumnRenamed("id", "row_number")
     assert fit_layout(rows).rdd.getNumPartitions() == 2 * cores
+
+
+def test_candidate_models_share_one_split(spark, silver, tmp_path, monkeypatch):
+    splits = []
+    split = training.chronological_split
+    monkeypatch.setattr(training, "chronological_split", lambda *args: splits.append(args) or split(*args))
+    small = {name: {**training.DEFAULT_PARAMS[name], **SMALL[name]} for name in ("rf", "lr")}
+    monkeypatch.setattr(training, "DEFAULT_PARAMS", small)
+    found = select_model(spark, silver, "fare", str(tmp_path), "best")
+    assert [chosen for *_, chosen in found].count(True) == 1
+    alone = train(spark, silver, "fare", str(tmp_path), "lr", "alone")
+    assert found[1][1] == pytest.approx(alone.metrics["validation"]["rmse"])
+    assert len(splits) == 2
