@@ -22,7 +22,8 @@ class ChunkIds(dict):
     tasks, since most of a corpus repeats a small vocabulary.
     """
 
-    kept = 3 << 18
+    #: as many as a dictionary of 2 ** 20 places holds; one more would double it, and hold both while it grows
+    kept = (2 << 20) // 3
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -10,7 +12,7 @@ from ridecell.llm import sampled_pieces, simple8b
 from ridecell.llm.sampled_pieces import decode_pieces, sample_pieces
 from ridecell.llm.token_counts import count_tokens
 from ridecell.llm.token_files import read_token_files, with_starts, write_token_files
-from ridecell.llm.vocabulary import tokenizer_file
+from ridecell.llm.vocabulary import ChunkIds, tokenizer_file
 from ridecell.llm.work import Workspace
 from tests.llm.rows import frame, made_documents
 
@@ -72,3 +74,8 @@ def test_pieces_do_not_depend_on_how_a_word_was_prepared(monkeypatch):
     singly = sampled_pieces.Lattices(model, 0.5).sample(texts, keys)
     assert [x.tolist() for x in together] == [x.tolist() for x in singly]
     assert [sampled_pieces.PieceTexts(model).decode(x) for x in together] == texts
+
+
+def test_full_chunk_cache_has_not_doubled_its_places():
+    full = {i: None for i in range(ChunkIds.kept)}
+    assert sys.getsizeof(full) < 24 << 20
