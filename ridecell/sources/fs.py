@@ -7,12 +7,21 @@ metadata: commit markers, listings, and removing folders the job itself wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
+
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=4)
+def _path_class(jvm):
+    # each part of a class name costs a call to the JVM
+    return jvm.org.apache.hadoop.fs.Path
+
+
 def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath = _path_class(spark.sparkContext._jvm)(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs, hpath
 
@@ -47,17 +56,40 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
     The text goes to a hidden temporary file beside the target, which is then
     renamed; the rename fails if the target already exists.
     """
-    fs, p = _fs_and_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(p) or not fs.rename(tmp, p):
-        fs.delete(tmp, False)
-        raise FileExistsError(path)
+    write_texts_in_order(spark, {path: text})
+
+
+def write_texts_in_order(spark: SparkSession, texts: Mapping[str, str]) -> None:
+    """``write_text_atomically`` for several paths, which appear in the given order.
+
+    Creating a file can take tens of milliseconds, so the hidden files are written
+    side by side; only the renames come one after the other.
+    """
+
+    def hidden(path: str):
+        fs, p = _fs_and_path(spark, path)
+        tmp = _path_class(spark.sparkContext._jvm)(p.getParent(), "." + p.getName() + ".tmp")
+        out = fs.create(tmp, True)
+        try:
+            out.write(bytearray(texts[path].encode("utf-8")))
+        finally:
+            out.close()
+        return fs, p, tmp
+
+    written = _side_by_side(hidden, texts)
+    for i, (fs, p, tmp) in enumerate(written):
+        if fs.exists(p) or not fs.rename(tmp, p):
+            for _, _, left in written[i:]:
+                fs.delete(left, False)
+            raise FileExistsError(str(p))
+
+
+def _side_by_side(act: Callable, paths: Iterable[str]) -> list:
+    paths = list(paths)
+    if len(paths) < 2:
+        return [act(path) for path in paths]
+    with ThreadPoolExecutor(8) as pool:
+        return list(pool.map(act, paths))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -78,10 +110,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file (and its parent folders)."""
-    fs, p = _fs_and_path(spark, path)
-    fs.create(p, True).close()
+def touch(spark: SparkSession, *paths: str) -> None:
+    """Create empty files (and their parent folders)."""
+
+    def create(path: str) -> None:
+        fs, p = _fs_and_path(spark, path)
+        fs.create(p, True).close()
+
+    _side_by_side(create, paths)
 
 
 def delete_tree(spark: SparkSession, path: str) -> None:
