@@ -73,15 +73,13 @@ def merge_units(*states: DataFrame) -> DataFrame:
     )
 
 
-def states_in_turn(state: DataFrame, units: DataFrame, turns: int) -> DataFrame:
-    """Unit state after each of several batches, marked by ``turn``.
+def states_by_turns(state: DataFrame, units: DataFrame, turns: int) -> DataFrame:
+    """Unit state after each of several batches, as rows that hold from turn ``first`` to ``last``.
 
     ``units`` has the ``turn`` (1 to ``turns``) of each batch; the state of a turn
-    holds the batches up to it.  Each key's running totals are repeated for
-    the turns that leave them as they are.
-
-    The rows are few until they are repeated for every turn.  They are dealt out by cell
-    before that, over all cores, and no later step on a cell has to move them again.
+    holds the batches up to it.  A key has one row for each batch that changes it,
+    so the rows grow with the batches' own totals and not with the whole state.
+    They are dealt out by cell over all cores, and no later step on a cell has to move them again.
     """
     columns = ["turn", *UNIT_STATE_COLUMNS]
     both = state.withColumn("turn", F.lit(0).cast("long")).select(*columns).unionByName(units.select(*columns))
@@ -92,7 +90,13 @@ def states_in_turn(state: DataFrame, units: DataFrame, turns: int) -> DataFrame:
     so_far = by_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first, last = F.greatest("turn", F.lit(1)), F.lead("turn", 1, turns + 1).over(by_turn) - 1
     running = summed.select(*GOLD_KEY, first.alias("first"), last.alias("last"), *[F.sum(c).over(so_far).alias(c) for c in totals])
-    return running.where("first <= last").withColumn("turn", F.explode(F.sequence("first", "last"))).select(*columns)
+    return running.where("first <= last").select("first", "last", *UNIT_STATE_COLUMNS)
+
+
+def states_in_turn(state: DataFrame, units: DataFrame, turns: int) -> DataFrame:
+    """The states of ``states_by_turns`` in full: every key once for each ``turn``."""
+    rows = states_by_turns(state, units, turns).withColumn("turn", F.explode(F.sequence("first", "last")))
+    return rows.select("turn", *UNIT_STATE_COLUMNS)
 
 
 def without_units(state: DataFrame, removed: DataFrame) -> DataFrame:
@@ -112,9 +116,10 @@ def without_units(state: DataFrame, removed: DataFrame) -> DataFrame:
     return rows.select(*GOLD_KEY, trips.alias("total_trips"), *[x.alias(u) for u, x in less.items()], F.greatest(*unsure).alias("unsure"))
 
 
-def units_to_state(units: DataFrame) -> DataFrame:
-    """Unit state shown as the six stored state columns (totals as doubles)."""
+def units_to_state(units: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Unit state shown as ``by`` and the six stored state columns (totals as doubles)."""
     return units.select(
+        *by,
         *GOLD_KEY,
         "total_trips",
         *[F.col(u).cast(T.DoubleType()).alias(t) for t, u in UNITS.items()],

@@ -3,7 +3,8 @@
 Layout under the store root::
 
     snapshots/<version>-<token>/   Gold as written by one publish (Parquet)
-    snapshots/<versions>/snapshot=<version>-<token>/  the same, of versions written together
+    changes/<versions>-<token>/    state of versions committed together: each row once, with the
+                                   ``first`` and ``last`` version that it belongs to
     _applied/<batch id>/<v>-<token> marker: the batch came into snapshot <v>-<token>,
                                    or left it if the name ends in ``-withdrawn``
     _commits/<version>.json        commit record: snapshot folder, batch ids
@@ -40,10 +41,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridecell.operators.commits import CHECKPOINT, folded_commits
+from ridecell.operators.gold import with_averages
 from ridecell.schemas import GOLD_COLUMNS, GOLD_SCHEMA, STATE_COLUMNS
 from ridecell.sources import fs
 
 STATE_SCHEMA = T.StructType([GOLD_SCHEMA[c] for c in STATE_COLUMNS])
+CHANGES = "changes/"
+CHANGES_SCHEMA = T.StructType([T.StructField("first", T.LongType()), T.StructField("last", T.LongType()), *STATE_SCHEMA.fields])
 _COMMIT = re.compile(r"^(\d{9})\.json$")
 
 
@@ -98,21 +102,38 @@ class GoldStore:
     def _record(self, path: str) -> dict:
         return json.loads(fs.read_text(self.spark, path))
 
-    def snapshot_path(self, version: int | None = None) -> str | None:
-        """Folder of the committed Gold of ``version`` (default: latest); None before any commit."""
+    def _stored(self, version: int | None) -> tuple[int | None, str | None]:
+        """The version (default: latest) and its folder below the root; None before any commit."""
         version = self.latest_version() if version is None else version
         if version is None:
-            return None
+            return None, None
         folded = version in self.checkpoints()
         path = f"{self.root}/_checkpoints/{version:09d}.json" if folded else self._commit_path(version)
-        return f"{self.root}/{self._record(path)['snapshot']}"
+        return version, self._record(path)["snapshot"]
+
+    def snapshot_path(self, version: int | None = None) -> str | None:
+        """Folder of the committed Gold of ``version`` (default: latest); None before any commit.
+
+        A version that is stored as changes is written out in full for this.
+        """
+        version, stored = self._stored(version)
+        if stored is not None and stored.startswith(CHANGES):
+            stored = f"snapshots/{version:09d}-{uuid.uuid4().hex[:12]}"
+            self.read_gold(version).write.parquet(f"{self.root}/{stored}")
+        return stored and f"{self.root}/{stored}"
 
     def read_gold(self, version: int | None = None) -> DataFrame:
         """Committed Gold (ten columns); empty before the first commit."""
-        path = self.snapshot_path(version)
-        if path is None:
+        version, stored = self._stored(version)
+        if stored is None:
             return self.spark.createDataFrame([], GOLD_SCHEMA)
-        return self.spark.read.schema(GOLD_SCHEMA).parquet(path).select(*GOLD_COLUMNS)
+        if stored.startswith(CHANGES):
+            return self._from_changes(stored, version)
+        return self.spark.read.schema(GOLD_SCHEMA).parquet(f"{self.root}/{stored}").select(*GOLD_COLUMNS)
+
+    def _from_changes(self, folder: str, version: int) -> DataFrame:
+        rows = self.spark.read.schema(CHANGES_SCHEMA).parquet(f"{self.root}/{folder}")
+        return with_averages(rows.where((F.col("first") <= version) & (F.col("last") >= version)))
 
     def read_state(self) -> DataFrame:
         """Six-column state of the latest commit, or the initial state before any.
@@ -202,6 +223,11 @@ class GoldStore:
                 applied, withdrawn = not left, withdrawn + len(left)
         return applied, withdrawn
 
+    def histories(self, batch_ids: Iterable[str]) -> dict[str, tuple[bool, int]]:
+        """``history`` of several batches; one listing tells those that never came."""
+        marked = set(fs.list_names(self.spark, self.applied_dir))
+        return {x: self.history(x) if quote(x, safe="") in marked else (False, 0) for x in batch_ids}
+
     def is_applied(self, batch_id: str) -> bool:
         """Whether the latest Gold holds ``batch_id``."""
         return self.history(batch_id)[0]
@@ -215,43 +241,50 @@ class GoldStore:
         token = uuid.uuid4().hex[:12]
         snapshot = f"snapshots/{version:09d}-{token}"
         gold.select(*GOLD_COLUMNS).write.mode("errorifexists").parquet(f"{self.root}/{snapshot}")
-        self._commit(version, snapshot, batch_ids, withdrawn, self._commit_path(version))
+        path = self._commit_path(version)
+        records = self._mark({path: (version, snapshot, batch_ids, withdrawn)})
+        fs.write_text_atomically(self.spark, path, records[path])
         return version
 
-    def publish_in_turn(self, gold: DataFrame, batch_ids: list[str]) -> int:
+    def publish_in_turn(self, states: DataFrame, batch_ids: list[str]) -> int:
         """Commit a version after each batch; returns the last.
 
-        ``gold`` holds the Gold after each batch, marked by ``turn`` (1 for the first
-        batch).  All snapshots are written in one job, each in a folder of its own,
-        and then committed one after the other.
+        ``states`` holds the state after each batch, marked by ``turn`` (1 for the first
+        batch), or by ``first`` and ``last`` where a row belongs to several turns.  It is
+        written once for all versions, and the last one, which the next publish and SQL
+        users read, also as a snapshot of its own.  Then they are committed one after the other.
         """
         before = self.latest_version() or 0
-        token = uuid.uuid4().hex[:12]
-        folder = f"snapshots/{before + 1:09d}-to-{before + len(batch_ids):09d}-{token}"
-        name = F.format_string(f"%09d-{token}", F.col("turn") + before)
-        tasks = min(len(batch_ids), self.spark.sparkContext.defaultParallelism)
-        rows = gold.select(name.alias("snapshot"), *GOLD_COLUMNS).repartition(tasks, "snapshot")
-        rows.write.mode("errorifexists").partitionBy("snapshot").parquet(f"{self.root}/{folder}")
-        written = set(fs.list_names(self.spark, f"{self.root}/{folder}"))
+        latest, token = before + len(batch_ids), uuid.uuid4().hex[:12]
+        first, last = ("turn", "turn") if "turn" in states.columns else ("first", "last")
+        turns = [(F.col(name) + before).alias(end) for name, end in ((first, "first"), (last, "last"))]
+        changes = f"{CHANGES}{before + 1:09d}-to-{latest:09d}-{token}"
+        states.select(*turns, *STATE_COLUMNS).write.mode("errorifexists").parquet(f"{self.root}/{changes}")
+        snapshot = f"snapshots/{latest:09d}-{token}"
+        self._from_changes(changes, latest).write.mode("errorifexists").parquet(f"{self.root}/{snapshot}")
         commits = self.commits_dir
-        for version, batch_id in enumerate(batch_ids, before + 1):
-            snapshot = f"snapshot={version:09d}-{token}"
-            if snapshot not in written:  # no Gold yet
-                self.spark.createDataFrame([], GOLD_SCHEMA).write.parquet(f"{self.root}/{folder}/{snapshot}")
-            self._commit(version, f"{folder}/{snapshot}", [batch_id], [], f"{commits}/{version:09d}.json")
-        return before + len(batch_ids)
-
-    def _commit(self, version: int, snapshot: str, batch_ids: Iterable[str], withdrawn: Iterable[str], path: str) -> None:
-        """Leave the batches' markers, then name the written snapshot as ``version``."""
-        token = snapshot.rpartition("-")[2]
-        record = {
-            "version": version,
-            "snapshot": snapshot,
-            "batches": sorted(set(batch_ids)),
-            "withdrawn": sorted(set(withdrawn)),
-            "committed_at": datetime.now(timezone.utc).isoformat(),
-        }
-        for ids, end in ((record["batches"], ""), (record["withdrawn"], "-withdrawn")):
-            for batch_id in ids:
-                fs.touch(self.spark, f"{self._marker_dir(batch_id)}/{version:09d}-{token}{end}")
-        fs.write_text_atomically(self.spark, path, json.dumps(record, sort_keys=True))
+        numbered = enumerate(batch_ids, before + 1)
+        versions = {f"{commits}/{v:09d}.json": (v, snapshot if v == latest else changes, [name], []) for v, name in numbered}
+        fs.write_texts_in_order(self.spark, self._mark(versions))
+        return latest
+
+    def _mark(self, versions: dict[str, tuple[int, str, Iterable[str], Iterable[str]]]) -> dict[str, str]:
+        """Leave the batches' markers; returns the text of each commit record, which names what was written.
+
+        ``versions`` has for each record's path its version, folder, and the batches that came and left.
+        """
+        markers, records = [], {}
+        for path, (version, snapshot, batch_ids, withdrawn) in versions.items():
+            token = snapshot.rpartition("-")[2]
+            record = {
+                "version": version,
+                "snapshot": snapshot,
+                "batches": sorted(set(batch_ids)),
+                "withdrawn": sorted(set(withdrawn)),
+                "committed_at": datetime.now(timezone.utc).isoformat(),
+            }
+            for ids, end in ((record["batches"], ""), (record["withdrawn"], "-withdrawn")):
+                markers += [f"{self._marker_dir(batch_id)}/{version:09d}-{token}{end}" for batch_id in ids]
+            records[path] = json.dumps(record, sort_keys=True)
+        fs.touch(self.spark, *markers)
+        return records

@@ -93,6 +93,25 @@ def test_batches_written_together_get_a_version_each(spark, tmp_path):
         assert rows_of_spark(store.read_gold(version)) == rows_of_spark(gold.gold_from_units(so_far)), version
 
 
+def test_rows_that_batches_leave_alone_are_stored_once(spark, tmp_path):
+    columns = "start_geo_hash string, pickup_hour int, total_trips long, total_fare double, " + (
+        "total_recorded_distance double, total_haversine_distance double"
+    )
+    start = gold.state_units(spark.createDataFrame([(f"cell{i}", 1, 1, 2.0, 3.0, 4.0) for i in range(50)], columns))
+    turn = F.substring("start_geo_hash", 5, 2).cast("long")
+    units = start.withColumn("turn", turn).where("turn BETWEEN 1 AND 40")  # one cell in each batch
+    store = GoldStore(spark, str(tmp_path / "gold"))
+    states = gold.units_to_state(gold.states_by_turns(start, units, 40), ["first", "last"])
+    assert store.publish_in_turn(states, [f"batch{i}" for i in range(40)]) == 40
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").parquet(store.root)
+    assert files.count() < 50 + 40 + 50 + 1
+    for version in (1, 17, 40):
+        so_far = gold.merge_units(start, units.where(F.col("turn") <= version))
+        assert rows_of_spark(store.read_gold(version)) == rows_of_spark(gold.gold_from_units(so_far))
+    folder = spark.read.parquet(store.snapshot_path(17))
+    assert rows_of_spark(folder) == rows_of_spark(store.read_gold(17))
+
+
 def test_versions_written_together_may_be_empty(spark, tmp_path):
     nothing = gold.batch_units(_silver_rows(spark, [(8, 1.0)])).where("false")
     states = gold.states_in_turn(nothing, nothing.withColumn("turn", F.lit(1).cast("long")), 2)
