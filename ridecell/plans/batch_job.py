@@ -11,6 +11,7 @@ completes it.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -28,8 +29,10 @@ from ridecell.sources.gold_store import GoldStore
 from ridecell.sources.silver_store import append_silver, stored_id
 
 
-# Batches whose Silver rows and Gold snapshots are written by the same jobs.
-BATCHES_A_JOB = 64
+# Batches whose Silver rows and Gold versions are written by the same jobs.  A longer
+# backlog is applied in so many parts, as each part reads through all raw rows.
+BATCHES_A_JOB = 512
+MOST_PARTS = 8
 
 
 @dataclass(frozen=True)
@@ -77,6 +80,15 @@ def process_batch(
         silver.unpersist()
 
 
+def _dealt_by_file(rows: DataFrame) -> DataFrame:
+    """Raw rows dealt out over all cores, so that a batch leaves few files in Silver.
+
+    What one input split holds of a batch stays together; a large batch lies in many splits.
+    """
+    tasks = max(2 * rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    return rows.withColumn("_split", F.spark_partition_id()).repartition(tasks, "batch_file", "_split").drop("_split")
+
+
 def process_file_group(
     spark: SparkSession,
     bronze: DataFrame,
@@ -92,27 +104,27 @@ def process_file_group(
     (dynamic partition overwrite), and the commit records every name, so later
     replays of single files are recognised too.
 
-    With ``commit_each``, every file gets a Gold snapshot and a commit of its own, in the
+    With ``commit_each``, every file gets a Gold version and a commit of its own, in the
     order of ``names``, as if the files had been applied one by one; returns the
     last version.
     """
     use_utc(spark)
     store = paths.gold_store(spark)
-    known = {name: store.history(name) for name in names}
+    known = store.histories(names)
     todo = [name for name, (applied, _) in known.items() if not applied]
     if not todo:
         return None
     again = [x for name in todo if known[name][1] for x in (F.lit(name), F.lit(stored_id(name, known[name][1])))]
     ids = F.coalesce(F.create_map(*again)[F.col("batch_file")], "batch_file") if again else F.col("batch_file")
-    rows = bronze.where(F.col("batch_file").isin(todo))
+    rows = _dealt_by_file(bronze.where(F.col("batch_file").isin(todo)))
     silver = to_silver(rows, grid, carry=("batch_file",)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_silver(silver, paths.silver, ids)
         if commit_each:
-            turn = F.array_position(F.array(*map(F.lit, todo)), F.col("batch_file"))
-            units = gold.batch_units(silver, ["batch_file"]).withColumn("turn", turn)
-            states = gold.states_in_turn(gold.state_units(store.read_state()), units, len(todo))
-            return store.publish_in_turn(gold.gold_from_units(states, ["turn"]), todo)
+            turns = spark.createDataFrame(list(enumerate(todo, 1)), "turn long, batch_file string")
+            units = gold.batch_units(silver, ["batch_file"]).join(F.broadcast(turns), "batch_file")
+            states = gold.states_by_turns(gold.state_units(store.read_state()), units, len(todo))
+            return store.publish_in_turn(gold.units_to_state(states, ["first", "last"]), todo)
         state = gold.merge_units(gold.state_units(store.read_state()), gold.batch_units(silver))
         return store.publish(gold.gold_from_units(state), todo)
     finally:
@@ -143,26 +155,34 @@ def apply_landed_batches(
 ) -> DataFrame:
     """Apply every landed, not yet applied batch file once, in landing order; return final Gold.
 
-    ``bronze`` holds the raw rows with their ``batch_file``.  It is read once and
-    laid out by batch file, so that each batch reads only its own files.  Gold is committed after
+    ``bronze`` holds the raw rows with their ``batch_file``.  Gold is committed after
     each batch (or after each group of ``group_size`` files), so a stop at
     any point resumes with the next unapplied batch.  Re-landed names and
     empty files change nothing.
 
-    The jobs that write Silver and Gold take ``BATCHES_A_JOB`` batches at a time.  If one
-    fails, its batches are applied singly, so that only the faulty one and those after it are left.
+    The jobs that write Silver and Gold take ``BATCHES_A_JOB`` batches at a time, or more of a
+    long backlog.  If one fails, its batches are halved again and again, so that only the
+    faulty one and those after it are left.
     """
     todo = list(batches) if batches is not None else pending_batches(spark, landing_log, paths)
-    with by_batch_file(bronze.where(F.col("batch_file").isin(todo))) as files:
-        if group_size > 1:
+    if group_size > 1:
+        with by_batch_file(bronze.where(F.col("batch_file").isin(todo))) as files:
             for i in range(0, len(todo), group_size):
                 process_file_group(spark, files, paths, list(dict.fromkeys(todo[i : i + group_size])), grid)
-        else:
-            for i in range(0, len(todo), BATCHES_A_JOB):
-                names = list(dict.fromkeys(todo[i : i + BATCHES_A_JOB]))
-                try:
-                    process_file_group(spark, files, paths, names, grid, commit_each=True)
-                except Exception:
-                    for name in names:
-                        process_batch(spark, files.where(F.col("batch_file") == F.lit(name)), paths, name, grid)
+    else:
+        size = max(BATCHES_A_JOB, math.ceil(len(todo) / MOST_PARTS))
+        for i in range(0, len(todo), size):
+            _apply_in_turn(spark, bronze, paths, list(dict.fromkeys(todo[i : i + size])), grid)
     return paths.gold_store(spark).read_gold()
+
+
+def _apply_in_turn(spark: SparkSession, bronze: DataFrame, paths: StorePaths, names: list[str], grid: HexGrid) -> None:
+    """Apply batches in the order of ``names``, up to the first that fails; its error is raised."""
+    try:
+        process_file_group(spark, bronze, paths, names, grid, commit_each=True)
+    except Exception:
+        if len(names) == 1:
+            raise
+        middle = len(names) // 2
+        for part in (names[:middle], names[middle:]):
+            _apply_in_turn(spark, bronze, paths, part, grid)

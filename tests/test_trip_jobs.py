@@ -11,7 +11,7 @@ from ridecell.operators import gold
 from ridecell.operators.occupancy import trips_under_way
 from ridecell.operators.ranking import ROWS_PER_PARTITION, partitions_for
 from ridecell.operators.silver import to_silver
-from ridecell.plans import summary
+from ridecell.plans import batch_job, summary
 from ridecell.plans.training import predict, select_model, train
 from ridecell.session import run_folder
 from ridecell.sources.bronze import by_batch_file
@@ -108,3 +108,23 @@ def test_states_of_several_batches_are_spread_over_the_cores(spark):
     assert {r.turn: r.n for r in states.groupBy("turn").agg(F.sum("total_trips").alias("n")).collect()} == {1: 50, 2: 100, 3: 100}
     if spark.sparkContext.defaultParallelism > 1:
         assert states.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_long_backlogs_are_applied_in_few_parts_up_to_a_faulty_batch(spark, monkeypatch):
+    names, calls, applied = [f"{i:02d}.parquet" for i in range(40)], [], []
+
+    def process(spark, bronze, paths, names, grid, commit_each):
+        calls.append(names)
+        if "33.parquet" in names:
+            raise ValueError("unreadable")
+        applied.extend(names)
+
+    monkeypatch.setattr(batch_job, "process_file_group", process)
+    monkeypatch.setattr(batch_job, "BATCHES_A_JOB", 2)
+    paths = batch_job.StorePaths.fresh(spark, "backlog")
+    batch_job.apply_landed_batches(spark, None, None, paths, batches=names[:33])
+    assert len(calls) <= 8 and applied == names[:33]
+    applied.clear()
+    with pytest.raises(ValueError, match="unreadable"):
+        batch_job.apply_landed_batches(spark, None, None, paths, batches=names)
+    assert applied == names[:33]
