@@ -110,7 +110,8 @@ def silver_months(spark: SparkSession, root: str) -> list[Month]:
             merge = merges.get(path, {"into": None, "batches": []})
             gone = set(merge["batches"])
             batches = [n for n in fs.list_names(spark, f"{root}/{path}") if n.startswith(BATCH_ID) and n not in gone]
-            live = [f"{root}/{path}/{n}" for n in batches]
+            # one look at the whole month, unless merged batches still lie in it
+            live = [f"{root}/{path}/{n}" for n in batches] if gone else [f"{root}/{path}"]
             live += [f"{root}_merged/{path}/{merge['into']}"] if merge["into"] else []
             sizes = [fs.files_and_bytes(spark, folder) for folder in live]
             files, size = (sum(x) for x in zip(*sizes, strict=True)) if sizes else (0, 0)
