@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridecell.schemas import BRONZE_COLUMNS
 from ridecell.sources.fs import files_and_bytes
@@ -25,18 +26,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def _is_uneven(df: DataFrame, cores: int, size: int) -> bool:
+    """Whether one split holds over twice a core's share of the rows, or over eight tasks' worth of ``size``.
+
+    Counting rows reads no column, only the files' footers.
+    """
+    counts = df.groupBy(F.spark_partition_id().alias("split")).count()
+    most, rows = counts.agg(F.max("count"), F.sum("count")).first()
+    return bool(rows) and (most * cores > 2 * rows or most * size > 8 * TASK_BYTES * rows)
+
+
 def spread(df: DataFrame, size: int = 0) -> DataFrame:
-    """``df`` over at least the session's default parallelism.
-
-    A scan yields one task per file split, and a Parquet row group cannot be
-    split, so a dataset of a few large row groups would run its per-row work
-    (parsing, hashing, trigonometry) on a few cores.  Only then are the rows
-    spread round-robin; inputs of many files are returned unchanged, without
-    a shuffle.  With the input's ``size`` in bytes, a task gets ``TASK_BYTES`` at most,
-    however large the input is.
+    """``df`` with its rows over at least the session's default parallelism.
+
+    A Parquet row group cannot be split: however many splits a scan has, a table of a few
+    large row groups runs its per-row work (parsing, hashing, trigonometry) in a few tasks.
+    Only then are the rows spread round-robin; inputs of many row groups are returned
+    unchanged, without a shuffle.  With the input's ``size`` in bytes, a task gets
+    ``TASK_BYTES`` at most, however large the input is.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < target or _is_uneven(df, target, size):
         return df.repartition(max(target, -(-size // TASK_BYTES)))
     return df
 
